@@ -10,10 +10,14 @@ to change a parameter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pairtrend.config import DEFAULTS
+from pairtrend.config import DEFAULTS, job_folder
+from pairtrend.functions import timefns
+from pairtrend.operators import aggregates, filters, trades as trade_ops, windows
 from pairtrend.plans import signals as signal_plans
-from pairtrend.sources import tables
+from pairtrend.plans import ingest, summaries
+from pairtrend.sources import csv_lines, feed, tables
 
 
 def trade_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -39,3 +43,210 @@ def signal_messages(spark: SparkSession, root: str) -> DataFrame:
 def signal_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily BUY and SELL counts of the standard signals."""
     return signal_plans.signal_counts(trade_signals(spark, root))
+
+
+# --- trade filters and projections -------------------------------------------------
+
+def subscribed_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Stored trades of the standard subscribed symbols."""
+    return filters.subscribed_trades(tables.trade_history(spark, root), DEFAULTS.symbols)
+
+
+def drop_null_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Stored trades that have a symbol, a price and a time."""
+    return filters.drop_null_trades(tables.trade_history(spark, root))
+
+
+def target_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Stored trades of the standard target symbol."""
+    return filters.target_trades(tables.trade_history(spark, root), DEFAULTS.target)
+
+
+def peer_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Stored trades of every symbol but the target, null symbols included."""
+    return filters.peer_trades(tables.trade_history(spark, root), DEFAULTS.target)
+
+
+def trade_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Event time and price of every stored trade."""
+    return filters.trade_prices(tables.trade_history(spark, root))
+
+
+def event_time_millis(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored trade's event time as epoch milliseconds."""
+    th = tables.trade_history(spark, root)
+    return th.select("trade_id", "ts", timefns.event_millis(F.col("ts")).alias("event_ms"))
+
+
+def dedup_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct stored trade rows with the number of copies of each."""
+    return trade_ops.dedup_trades(tables.trade_history(spark, root))
+
+
+def most_traded_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """The ten symbols with the most valid trades."""
+    return trade_ops.most_traded_symbols(tables.trade_history(spark, root), 10)
+
+
+# --- windows ---------------------------------------------------------------------
+
+def sliding_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored trade in each 60 s window, sliding by 30 s, containing it."""
+    th = tables.trade_history(spark, root).select("trade_id", "ts")
+    return windows.sliding_windows(th, DEFAULTS.window_seconds, DEFAULTS.slide_seconds)
+
+
+def tumbling_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each series value in the 30 s tumbling window containing its time."""
+    lv = tables.leg_values(spark, root).select("value_id", "leg", "ts")
+    return windows.tumbling_windows(lv, DEFAULTS.slide_seconds)
+
+
+# --- aggregates -------------------------------------------------------------------
+
+def average_price(spark: SparkSession, root: str) -> DataFrame:
+    """Sum, count and mean price per symbol over all stored trades."""
+    return aggregates.average_price(tables.trade_history(spark, root))
+
+
+def symbol_average(spark: SparkSession, root: str) -> DataFrame:
+    """Every symbol's mean price per sliding window."""
+    return summaries.symbol_average(tables.trade_history(spark, root))
+
+
+def basket_average(spark: SparkSession, root: str) -> DataFrame:
+    """Equally weighted basket of all symbols per sliding window."""
+    return summaries.basket_average(tables.trade_history(spark, root))
+
+
+def distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct symbols trading per sliding window."""
+    return summaries.distinct_symbols(tables.trade_history(spark, root))
+
+
+def latest_price(spark: SparkSession, root: str) -> DataFrame:
+    """Latest trade of every symbol."""
+    return summaries.latest_price(tables.trade_history(spark, root))
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered prices of each subscribed symbol per sliding window."""
+    return summaries.price_history(tables.trade_history(spark, root))
+
+
+def symbol_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Count, sum, mean and latest price per symbol and sliding window."""
+    return summaries.symbol_window_stats(tables.trade_history(spark, root))
+
+
+def daily_symbol_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily count, mean and closing price per symbol."""
+    return summaries.daily_symbol_summary(tables.trade_history(spark, root))
+
+
+def target_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """The target leg per sliding window."""
+    return summaries.target_moving_average(tables.trade_history(spark, root))
+
+
+def peer_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """The peer leg per sliding window."""
+    return summaries.peer_moving_average(tables.trade_history(spark, root))
+
+
+def build_price_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Summarise stored trades into 30 s panes, store them and return the stored rows."""
+    path = job_folder(spark, "price_summaries")
+    summaries.write_price_summaries(
+        summaries.build_price_summaries(tables.trade_history(spark, root)), path)
+    return spark.read.parquet(path).drop("summary_id", "source")
+
+
+def merge_average_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One mean per symbol and pane from the stored partial summaries."""
+    return summaries.merge_average_summaries(tables.price_summaries(spark, root))
+
+
+def merge_basket_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One basket per pane from the stored partial summaries."""
+    return summaries.merge_basket_summaries(tables.price_summaries(spark, root))
+
+
+def sliding_from_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Sliding-window means per symbol from the stored 30 s summaries."""
+    return summaries.sliding_from_summaries(tables.price_summaries(spark, root))
+
+
+def summary_trade_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The standard signals computed from the stored 30 s summaries."""
+    return summaries.summary_trade_signals(tables.price_summaries(spark, root))
+
+
+# --- CSV trade files ---------------------------------------------------------------
+
+def skip_header_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed CSV lines without header lines."""
+    return csv_lines.skip_header_rows(tables.trade_lines(spark, root))
+
+
+def parse_trade_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-header CSV line typed field by field."""
+    return csv_lines.parse_trade_lines(tables.trade_lines(spark, root))
+
+
+def parse_trade_time(spark: SparkSession, root: str) -> DataFrame:
+    """The time field of every CSV data line, parsed as UTC."""
+    return csv_lines.parse_trade_time(tables.trade_lines(spark, root))
+
+
+def csv_line_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Validation report: every malformed CSV line with its reason."""
+    return csv_lines.csv_line_errors(tables.trade_lines(spark, root))
+
+
+def csv_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trades of the landed CSV lines; a malformed line fails the read."""
+    return csv_lines.read_trades_strict(tables.trade_lines(spark, root))
+
+
+def csv_trade_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The standard signals over the landed CSV lines; a malformed line fails the job."""
+    return signal_plans.trade_signals(csv_trades(spark, root))
+
+
+def load_trade_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the CSV lines into a trade table, quarantining malformed lines."""
+    folder = job_folder(spark, "trade_files")
+    loaded, _ = ingest.load_trade_files(tables.trade_lines(spark, root), f"{folder}/trades",
+                                        f"{folder}/quarantine")
+    return loaded.select("file_name", "line_no", "symbol", "trade_id", "price", "size",
+                         "exchange", "ts")
+
+
+def write_trade_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export stored trades as CSV files with a header line; returns the lines written."""
+    folder = job_folder(spark, "trade_csv")
+    return ingest.write_trade_csv(tables.trade_history(spark, root), folder)
+
+
+# --- feed messages -----------------------------------------------------------------
+
+def trade_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Feed messages that are trades."""
+    return feed.trade_messages(tables.feed_messages(spark, root))
+
+
+def feed_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trades of the subscribed symbols from the feed."""
+    return feed.feed_trades(tables.feed_messages(spark, root), DEFAULTS.symbols)
+
+
+def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Feed messages counted by kind."""
+    return feed.feed_quality_report(tables.feed_messages(spark, root))
+
+
+def land_feed_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Land every trade message of the feed into a trade table."""
+    folder = job_folder(spark, "feed_trades")
+    return ingest.land_feed_trades(tables.feed_messages(spark, root), folder)
