@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pairtrend.config import DEFAULTS, job_folder
 from pairtrend.functions import timefns
-from pairtrend.operators import aggregates, filters, trades as trade_ops, windows
+from pairtrend.operators import aggregates, filters, joins, previous, trades as trade_ops, windows
 from pairtrend.plans import signals as signal_plans
-from pairtrend.plans import ingest, summaries
+from pairtrend.plans import approx, ingest, legs, sinks, strategies, summaries
 from pairtrend.sources import csv_lines, feed, tables
 
 
@@ -250,3 +250,52 @@ def land_feed_trades(spark: SparkSession, root: str) -> DataFrame:
     """Land every trade message of the feed into a trade table."""
     folder = job_folder(spark, "feed_trades")
     return ingest.land_feed_trades(tables.feed_messages(spark, root), folder)
+
+
+# --- strategies, leg series and monitoring ------------------------------------------
+
+def strategy_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Signals of every configured strategy."""
+    return strategies.strategy_signals(tables.trade_history(spark, root),
+                                       tables.strategies(spark, root))
+
+
+def previous_average(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored series value with the value before it."""
+    return previous.previous_average(tables.leg_values(spark, root))
+
+
+def window_join(spark: SparkSession, root: str) -> DataFrame:
+    """Target and peer values of each strategy paired within 30 s windows."""
+    return joins.window_join(tables.leg_values(spark, root))
+
+
+def classify_signal(spark: SparkSession, root: str) -> DataFrame:
+    """BUY or SELL for stored target and peer values of the same time."""
+    return legs.classify_signal(tables.leg_values(spark, root))
+
+
+def approx_distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct symbols per UTC hour."""
+    return approx.approx_distinct_symbols(tables.trade_history(spark, root))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily median and 95th percentile price per symbol."""
+    return approx.approx_price_quantiles(tables.trade_history(spark, root))
+
+
+def approx_top_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols with at least 2% of a day's trades."""
+    return approx.approx_top_symbols(tables.trade_history(spark, root))
+
+
+def feed_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delay quantiles of feed trades per hour."""
+    return approx.feed_delay_quantiles(feed.feed_trades(tables.feed_messages(spark, root)))
+
+
+def signal_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the standard signals as text lines; returns the lines as read back."""
+    folder = job_folder(spark, "signal_lines")
+    return sinks.write_signal_lines(trade_signals(spark, root), folder)
