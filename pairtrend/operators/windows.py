@@ -28,13 +28,13 @@ def floor_div_col(value: Column, divisor: int | Column) -> Column:
 
 def pane_of(ts: Column, pane_seconds: int | Column) -> Column:
     """Index of the pane holding an instant: floor(seconds since epoch / width)."""
-    return floor_div_col(F.unix_micros(ts), _as_col(pane_seconds) * MICROS_PER_SECOND)
+    return floor_div_col(F.unix_micros(ts), _as_col(pane_seconds).cast("long") * MICROS_PER_SECOND)
 
 
 def window_indexes_of_pane(pane: Column, pane_seconds: int | Column,
                            window_seconds: int | Column, slide_seconds: int | Column) -> Column:
     """Array of window indexes ``k`` (start ``k * slide``) whose window holds the pane."""
-    g, size, slide = _as_col(pane_seconds), _as_col(window_seconds), _as_col(slide_seconds)
+    g, size, slide = (_as_col(x).cast("long") for x in (pane_seconds, window_seconds, slide_seconds))
     start = pane * g
     lo = floor_div_col(start + g - size + slide - 1, slide)
     hi = floor_div_col(start, slide)
@@ -44,9 +44,9 @@ def window_indexes_of_pane(pane: Column, pane_seconds: int | Column,
 def window_bounds(k: Column, window_seconds: int | Column, slide_seconds: int | Column,
                   ) -> list[Column]:
     """``window_start`` and ``window_end`` of window index ``k``."""
-    start = k * _as_col(slide_seconds)
+    start = k.cast("long") * _as_col(slide_seconds).cast("long")
     return [F.timestamp_seconds(start).alias("window_start"),
-            F.timestamp_seconds(start + _as_col(window_seconds)).alias("window_end")]
+            F.timestamp_seconds(start + _as_col(window_seconds).cast("long")).alias("window_end")]
 
 
 def sliding_windows(df: DataFrame, window_seconds: int = 60, slide_seconds: int = 30,

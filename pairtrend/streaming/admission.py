@@ -50,11 +50,15 @@ def running_max_before(df: DataFrame, order: str, value: str, partition: Sequenc
     return data.withColumn(out, F.greatest(*parts)).drop("_b", "_in", "_carry")
 
 
+def _long(x: int | Column) -> Column:
+    return (x if isinstance(x, Column) else F.lit(x)).cast("long")
+
+
 def window_indexes_of_instant(ts_micros: Column, window_seconds: int | Column,
                               slide_seconds: int | Column) -> Column:
     """Indexes ``k`` of the windows ``[k * slide, k * slide + window)`` holding an instant."""
-    size = (window_seconds if isinstance(window_seconds, Column) else F.lit(window_seconds)) * MICROS
-    slide = (slide_seconds if isinstance(slide_seconds, Column) else F.lit(slide_seconds)) * MICROS
+    size = _long(window_seconds) * MICROS
+    slide = _long(slide_seconds) * MICROS
 
     def fdiv(a: Column, b: Column) -> Column:
         return ((a - F.pmod(a, b)) / b).cast("long")
@@ -65,6 +69,5 @@ def window_indexes_of_instant(ts_micros: Column, window_seconds: int | Column,
 def window_close_micros(k: Column, window_seconds: int | Column, slide_seconds: int | Column,
                         delay_seconds: int | Column) -> Column:
     """Clock value at which window ``k`` closes: its end plus the tolerated disorder."""
-    def lit(x):
-        return x if isinstance(x, Column) else F.lit(x)
-    return (k * lit(slide_seconds) + lit(window_seconds) + lit(delay_seconds)) * MICROS
+    return (k.cast("long") * _long(slide_seconds) + _long(window_seconds)
+            + _long(delay_seconds)) * MICROS
