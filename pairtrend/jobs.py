@@ -16,7 +16,7 @@ from pairtrend.config import DEFAULTS, job_folder
 from pairtrend.functions import timefns
 from pairtrend.operators import aggregates, filters, joins, previous, trades as trade_ops, windows
 from pairtrend.plans import signals as signal_plans
-from pairtrend.plans import approx, ingest, legs, sinks, strategies, summaries
+from pairtrend.plans import approx, incremental, ingest, legs, sinks, strategies, summaries
 from pairtrend.sources import csv_lines, feed, tables
 
 
@@ -299,3 +299,9 @@ def signal_sink(spark: SparkSession, root: str) -> DataFrame:
     """Publish the standard signals as text lines; returns the lines as read back."""
     folder = job_folder(spark, "signal_lines")
     return sinks.write_signal_lines(trade_signals(spark, root), folder)
+
+
+def incremental_trade_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The standard signals built day by day, carrying open windows and last leg values."""
+    folder = job_folder(spark, "incremental_signals")
+    return incremental.incremental_trade_signals(tables.trade_history(spark, root), folder)
