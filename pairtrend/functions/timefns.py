@@ -13,9 +13,9 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 # yyyy-MM-dd HH:mm:ss with two-digit parts, the CSV trade time.
-CSV_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+CSV_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 # ISO 8601 in UTC with up to six fractional digits, the feed trade time.
-FEED_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)(?:Z|\+00:00)$"
+FEED_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)(?:Z|\+00:00)\z"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
