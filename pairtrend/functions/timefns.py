@@ -13,9 +13,9 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 # yyyy-MM-dd HH:mm:ss with two-digit parts, the CSV trade time.
-CSV_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+CSV_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # ISO 8601 in UTC with up to six fractional digits, the feed trade time.
-FEED_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)(?:Z|\+00:00)\z"
+FEED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|\+00:00)\z"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -44,26 +44,17 @@ def seconds_to_ts(seconds: Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
-def _utc_from_parts(text: Column, pattern: str) -> Column:
-    part = [F.regexp_extract(text, pattern, i) for i in range(1, 7)]
-    return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp(
-            part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
-            part[3].cast("int"), part[4].cast("int"), part[5].cast("decimal(16,6)"),
-            F.lit("UTC")),
-    )
-
-
 def parse_csv_time(text: Column) -> Column:
     """Strict zone-less ``yyyy-MM-dd HH:mm:ss`` read as UTC, else null.
 
     Single-digit parts, fractions, a ``T``, zones, surrounding spaces, hour 24
-    and impossible dates such as 30 February all give null.
+    and impossible dates such as 30 February all give null.  The text is
+    checked against the exact pattern first, so the cast only ever sees the
+    accepted form, with an explicit UTC offset appended.
     """
-    return _utc_from_parts(text, CSV_TIME_PATTERN)
+    return F.when(text.rlike(CSV_TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_feed_time(text: Column) -> Column:
     """ISO 8601 UTC time (``Z`` or ``+00:00``, up to 6 fractional digits), else null."""
-    return _utc_from_parts(text, FEED_TIME_PATTERN)
+    return F.when(text.rlike(FEED_TIME_PATTERN), text.try_cast("timestamp"))

@@ -14,38 +14,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairtrend.operators.joins import broadcast_if_small
 
 MICROS = 1_000_000
 
 
-def _bucket_width(df: DataFrame, order: str, buckets: int) -> tuple[int, int]:
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
-        return 0, 1
-    return lo, max(1, -(-(hi - lo + 1) // buckets))
+BUCKET_WIDTH = 1 << 16   # arrival positions per bucket of the two-level scan
 
 
 def running_max_before(df: DataFrame, order: str, value: str, partition: Sequence[str] = (),
-                       initial: str | None = None, buckets: int = 64,
+                       initial: str | None = None, bucket_width: int = BUCKET_WIDTH,
                        out: str = "max_before") -> DataFrame:
     """Add ``out``: the max of ``value`` over rows of the same partition earlier in ``order``.
 
     ``initial`` names a column holding a carried-in maximum (from earlier
     batches) that is folded in; rows with nothing earlier get null.
     ``order`` must be a unique integer arrival position within a partition.
+    Buckets hold at most ``bucket_width`` consecutive positions, so no task
+    scans more than that many rows of one partition.
     """
     partition = list(partition)
-    lo, width = _bucket_width(df, order, buckets)
-    data = df.withColumn("_b", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+    data = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket_width)).cast("long"))
     per_bucket = data.groupBy(*partition, "_b").agg(F.max(value).alias("_bmax"))
     earlier = Window.partitionBy(*partition).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*partition, "_b", F.max("_bmax").over(earlier).alias("_carry"))
     within = Window.partitionBy(*partition, "_b").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     data = data.withColumn("_in", F.max(value).over(within))
-    data = data.join(broadcast_if_small(carried, 1_000_000), [*partition, "_b"], "left")
+    data = data.join(carried, [*partition, "_b"], "left")
     parts = [F.col("_in"), F.col("_carry")] + ([F.col(initial)] if initial else [])
     return data.withColumn(out, F.greatest(*parts)).drop("_b", "_in", "_carry")
 

@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from pairtrend.functions.exact import merge_summary, price_summary
 from pairtrend.operators.aggregates import latest_trade
-from pairtrend.operators.joins import broadcast_if_small
 from pairtrend.streaming.admission import (
     running_max_before, window_close_micros, window_indexes_of_instant)
 
@@ -54,7 +53,6 @@ class Windowing:
     slide_seconds: int | None = 30
     delay_seconds: int | None = 5
     partition: tuple[tuple[str, str], ...] = ()
-    buckets: int = 64
 
     @property
     def keys(self) -> list[str]:
@@ -146,11 +144,12 @@ class WindowedStream:
         if not w.partition:
             trades = trades.withColumn("_clock", F.lit(0))
         trades = trades.withColumns(w.shape_columns()).withColumn("_us", F.unix_micros("ts"))
+        trades = trades.persist(StorageLevel.MEMORY_AND_DISK)
 
         clock = self.read_state(spark, "clock", previous, self.clock_ddl())
-        rows = trades.join(broadcast_if_small(clock.withColumnRenamed("clock", "_clock0")), keys, "left")
-        rows = running_max_before(rows, self.order, "_us", keys, initial="_clock0",
-                                  buckets=w.buckets, out="_before")
+        # The clock table holds one row per clock partition: a bounded broadcast.
+        rows = trades.join(F.broadcast(clock.withColumnRenamed("clock", "_clock0")), keys, "left")
+        rows = running_max_before(rows, self.order, "_us", keys, initial="_clock0", out="_before")
         rows = rows.withColumn("_incl", F.greatest(F.col("_before"), F.col("_us")))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -174,7 +173,7 @@ class WindowedStream:
             new_clock = self.write_state(
                 batch_clock.unionByName(clock).groupBy(*keys).agg(F.max("clock").alias("clock")),
                 "clock", batch)
-            judged = merged.join(broadcast_if_small(new_clock), keys, "left").withColumn(
+            judged = merged.join(F.broadcast(new_clock), keys, "left").withColumn(
                 "_closed", F.coalesce(close_at <= F.col("clock"), F.lit(False))).drop("clock")
             judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
             try:
@@ -184,6 +183,7 @@ class WindowedStream:
                 judged.unpersist()
         finally:
             rows.unpersist()
+            trades.unpersist()
 
     # -- end of input -----------------------------------------------------------------
 
