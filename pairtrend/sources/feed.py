@@ -21,17 +21,43 @@ FEED_TRADE_COLUMNS = ("msg_id", "received_at", "symbol", "trade_id", "price", "s
                       "exchange", "ts")
 
 
-def _member(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+MEMBERS = ("type", "symbol", "trade_id", "price", "size", "exchange", "ts")
+MEMBERS_DDL = ", ".join(f"{m} variant" for m in MEMBERS)
 
 
-def _member_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_member(v, name))
+def _kind_of(member: Column) -> Column:
+    return F.schema_of_variant(member)
 
 
-def _typed_member(v: Column, name: str, type_pattern: str, sql_type: str) -> Column:
-    return F.when(_member_type(v, name).rlike(type_pattern),
-                  F.try_variant_get(v, f"$.{name}", sql_type))
+def _typed(member: Column, type_pattern: str, sql_type: str) -> Column:
+    return F.when(_kind_of(member).rlike(type_pattern), F.try_variant_get(member, "$", sql_type))
+
+
+def _string(member: Column) -> Column:
+    return F.when(_kind_of(member) == "STRING", F.try_variant_get(member, "$", "string"))
+
+
+def _parse(messages: DataFrame, value: str) -> DataFrame:
+    """Parse each message once into its known members, kept as VARIANTs.
+
+    A text is an object when it parsed with a known member; texts without one
+    (empty objects, other objects, arrays, scalars, malformed text) are
+    checked with a full parse, which only those rows pay for.
+    """
+    # The parse runs inside a one-row generator: filters placed later (on the
+    # kind or the symbol) then read its output column, instead of Catalyst
+    # pushing them below the parse and re-parsing the text once per reference.
+    j = F.from_json(F.col(value), MEMBERS_DDL)
+    parsed = messages.select("*", F.inline(F.array(F.struct(j.alias("_j")))))
+    has_member = F.lit(False)
+    for m in MEMBERS:
+        has_member = has_member | F.col(f"_j.{m}").isNotNull()
+    full_check = F.coalesce(
+        F.schema_of_variant(F.try_parse_json(F.col(value))).startswith("OBJECT<"), F.lit(False))
+    is_object = (F.when(F.col(value).isNull(), F.lit(False))
+                 .when(has_member & F.ltrim(F.col(value)).startswith("{"), F.lit(True))
+                 .otherwise(full_check))
+    return parsed.withColumn("_is_object", is_object)
 
 
 def with_message_fields(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -41,26 +67,18 @@ def with_message_fields(messages: DataFrame, value: str = "value") -> DataFrame:
     not an object), ``trade_ok`` (a usable trade), ``trade_bad`` (typed trade
     but unusable), the ``type`` member's text, or ``untyped``.
     """
-    v = F.try_parse_json(F.col(value))
-    parsed = messages.withColumn("_v", v)
-    v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    type_text = F.when(_member_type(v, "type") == "STRING",
-                       F.try_variant_get(v, "$.type", "string"))
-    fields = {
-        "_is_object": is_object,
-        "_type": F.when(is_object, type_text),
-        "symbol": F.when(_member_type(v, "symbol") == "STRING",
-                         F.try_variant_get(v, "$.symbol", "string")),
-        "trade_id": _typed_member(v, "trade_id", INTEGRAL_TYPES, "bigint"),
-        "price": _typed_member(v, "price", NUMERIC_TYPES, "double"),
-        "size": _typed_member(v, "size", INTEGRAL_TYPES, "int"),
-        "exchange": F.when(_member_type(v, "exchange") == "STRING",
-                           F.try_variant_get(v, "$.exchange", "string")),
-        "ts": F.when(_member_type(v, "ts") == "STRING",
-                     parse_feed_time(F.try_variant_get(v, "$.ts", "string"))),
-    }
-    out = parsed.withColumns(fields)
+    out = _parse(messages, value)
+    member = {m: F.col(f"_j.{m}") for m in MEMBERS}
+    ts_text = _string(member["ts"])
+    out = out.withColumns({
+        "_type": F.when(F.col("_is_object"), _string(member["type"])),
+        "symbol": _string(member["symbol"]),
+        "trade_id": _typed(member["trade_id"], INTEGRAL_TYPES, "bigint"),
+        "price": _typed(member["price"], NUMERIC_TYPES, "double"),
+        "size": _typed(member["size"], INTEGRAL_TYPES, "int"),
+        "exchange": _string(member["exchange"]),
+        "ts": parse_feed_time(ts_text),
+    })
     is_trade = F.col("_is_object") & (F.col("_type") == "trade")
     usable = (is_trade & F.col("symbol").isNotNull() & F.col("price").isNotNull()
               & F.col("ts").isNotNull())
@@ -71,16 +89,13 @@ def with_message_fields(messages: DataFrame, value: str = "value") -> DataFrame:
             .otherwise(F.coalesce(F.col("_type"), F.lit("untyped"))))
     return (out.withColumn("kind", kind)
             .withColumn("is_trade_message", F.coalesce(is_trade, F.lit(False)))
-            .drop("_v", "_is_object", "_type"))
+            .drop("_j", "_is_object", "_type"))
 
 
 def trade_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is a JSON object with ``type`` exactly ``"trade"``."""
-    v = F.try_parse_json(F.col("value"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    is_trade = (is_object & (_member_type(v, "type") == "STRING")
-                & (F.try_variant_get(v, "$.type", "string") == "trade"))
-    return messages.where(is_trade).select("msg_id", "received_at", "value")
+    typed = with_message_fields(messages)
+    return typed.where(F.col("is_trade_message")).select("msg_id", "received_at", "value")
 
 
 def feed_trades(messages: DataFrame, symbols: tuple[str, ...] | None = None) -> DataFrame:
