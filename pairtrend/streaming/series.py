@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairtrend.operators.joins import broadcast_if_small, split_series_name
-from pairtrend.streaming.admission import running_max_before
+from pairtrend.operators.previous import carry_previous
+from pairtrend.streaming.admission import BUCKET_WIDTH, running_max_before
 
 LEG_VALUES_DDL = "value_id bigint, leg string, ts timestamp, avg_price double"
 
@@ -32,11 +33,14 @@ class PreviousValueStream:
         state_ddl = "leg string, last struct<value_id: bigint, a: double>"
         state = (spark.read.schema(state_ddl).parquet(f"{self.state_dir}/batch={prev_batch}")
                  if batch_id > 0 else spark.createDataFrame([], state_ddl))
-        rows = batch_df.select("value_id", "leg", "ts", "avg_price")
-        before = Window.partitionBy("leg").orderBy("value_id")
-        rows = rows.withColumn("_lag", F.lag(F.struct(F.col("avg_price").alias("a"))).over(before))
+        rows = batch_df.select("value_id", "leg", "ts", "avg_price").withColumn(
+            "_v", F.struct(F.col("avg_price").alias("a")))
+        # Arrival buckets bound the rows one task orders, even for a series that
+        # holds most of a batch.
+        rows = carry_previous(rows, ["_v"], order=["value_id"], series=["leg"],
+                              bucket=F.floor(F.col("value_id") / F.lit(BUCKET_WIDTH)).cast("long"))
         rows = rows.join(broadcast_if_small(state), "leg", "left")
-        prev = F.when(F.col("_lag").isNotNull(), F.col("_lag.a")).when(
+        prev = F.when(F.col("prev__v").isNotNull(), F.col("prev__v.a")).when(
             F.col("last").isNotNull(), F.col("last.a")).otherwise(F.lit(0.0))
         out = rows.select("value_id", "leg", "ts", "avg_price", prev.alias("prev_avg_price"))
         out.write.mode("overwrite").parquet(f"{self.output_dir}/batch={batch_id}")
