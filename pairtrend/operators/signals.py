@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairtrend.functions.exact import greater, nan_safe_greater
+from pairtrend.functions.text import shortest_double_text
 
 BUY = "BUY"
 SELL = "SELL"
@@ -46,7 +47,7 @@ def java_double_text(x: Column) -> Column:
     ``2.0``, ``150.25``, ``1.0E7``, ``1.0E-4``, ``NaN``: Spark casts doubles to
     strings in this form.
     """
-    return x.cast("string")
+    return shortest_double_text(x)
 
 
 def signal_message(signal: Column, target_avg: Column, target_prev: Column, peer_avg: Column,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairtrend.functions.timefns import MICROS_PER_SECOND, floor_div
+from pairtrend.functions.timefns import MICROS_PER_SECOND
 
 
 def _as_col(x: int | Column) -> Column:

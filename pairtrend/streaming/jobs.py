@@ -22,7 +22,7 @@ from pairtrend.streaming.emitters import (
     DroppedEmitter, LegsEmitter, RowsEmitter, SignalsEmitter, WatermarkEmitter)
 from pairtrend.streaming.series import LEG_VALUES_DDL, PreviousValueStream, WindowJoinStream
 from pairtrend.streaming.windowed import (
-    Emitter, Windowing, WindowedStream, last_committed_batch, run_until_caught_up)
+    Emitter, Windowing, WindowedStream, run_until_caught_up)
 from pairtrend.plans.strategies import strategy_symbols
 
 FEED_DDL = "msg_id bigint, received_at timestamp, value string"

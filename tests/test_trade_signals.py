@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pairtrend.plans import signals as plans
 from pairtrend.sources.tables import TRADE_SCHEMA, trade_history
