@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from pairtrend import jobs
+from pairtrend.config import recommended_settings
 
 
 def available() -> dict:
@@ -36,7 +37,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.tables or not args.out:
         parser.error("give a known job, --tables and --out")
-    spark = SparkSession.builder.appName(f"pairtrend {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"pairtrend {args.job}")
+    for key, value in recommended_settings().items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     table[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
     return 0
 

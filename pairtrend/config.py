@@ -38,6 +38,28 @@ def pane_seconds(window_seconds: int, slide_seconds: int) -> int:
     return math.gcd(window_seconds, slide_seconds)
 
 
+def recommended_settings(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Session settings the jobs are planned for.
+
+    Adaptive execution coalesces the small post-aggregation shuffles, splits
+    skewed join partitions and turns joins against small tables into
+    broadcasts at runtime; the advisory size keeps shuffle partitions near
+    128 MiB whatever the input volume.  Set ``shuffle_partitions`` to about
+    two or three times the cluster's cores for the first, trade-sized stage.
+    """
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return conf
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
