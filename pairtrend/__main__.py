@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in recommended_settings().items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    table[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    table[args.job](spark, args.tables).write.parquet(args.out)
     return 0
 
 

@@ -32,6 +32,7 @@ from pairtrend.operators.filters import valid_subscribed
 from pairtrend.operators.previous import carry_previous
 from pairtrend.operators.windows import window_bounds
 from pairtrend.plans.signals import legs_from_symbol_windows, signals_from_legs
+from pairtrend.sources.writes import replace_partitions
 
 LEG = "struct<d: double, x: decimal(38,20)>"
 PANES_DDL = "symbol string, pane bigint, n bigint, s double, xs decimal(38,10), xn bigint, day date"
@@ -39,8 +40,7 @@ LEGS_DDL = f"k bigint, target {LEG}, peer {LEG}, day date"
 
 
 def _write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    replace_partitions(df, path, ["day"])
 
 
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairtrend.functions.timefns import utc_day
 from pairtrend.operators.signals import signal_message
+from pairtrend.sources.writes import replace_partitions
 
 
 def signal_lines(signals: DataFrame) -> DataFrame:
@@ -16,10 +18,14 @@ def signal_lines(signals: DataFrame) -> DataFrame:
 
 
 def write_signal_lines(signals: DataFrame, folder: str) -> DataFrame:
-    """Write signal lines to ``folder``, replacing earlier output; returns them read back.
+    """Write signal lines to ``folder`` by UTC day; returns them read back.
 
-    The write is all-or-nothing per run and replaces the folder, so a rerun
-    never duplicates a line.
+    A rerun replaces the days it writes, so no line is ever repeated.
     """
-    signal_lines(signals).write.mode("overwrite").text(folder)
-    return signals.sparkSession.read.text(folder)
+    decided = signals.where(F.col("signal").isNotNull())
+    lines = decided.select(
+        signal_message(F.col("signal"), F.col("target_avg"), F.col("target_prev"),
+                       F.col("peer_avg"), F.col("peer_prev")).alias("value"),
+        utc_day(F.col("window_end")).alias("day"))
+    replace_partitions(lines, folder, ["day"], fmt="text")
+    return signals.sparkSession.read.text(folder).select("value")

@@ -19,6 +19,7 @@ from pairtrend.functions.timefns import utc_day
 from pairtrend.operators.aggregates import (
     basket, pane_summary, symbol_windows, window_summary, with_means)
 from pairtrend.operators.filters import drop_null_trades, subscribed_trades, target_trades
+from pairtrend.sources.writes import replace_partitions
 from pairtrend.operators.windows import pane_of, window_bounds, window_indexes_of_pane
 from pairtrend.plans.signals import legs_from_symbol_windows, signals_from_legs, with_previous_legs
 
@@ -138,8 +139,8 @@ def build_price_summaries(trades: DataFrame, source: str = "trade_history") -> D
 
 
 def write_price_summaries(summaries: DataFrame, path: str) -> None:
-    """Store summaries as Parquet, replacing what the folder held."""
-    summaries.write.mode("overwrite").parquet(path)
+    """Store summaries as Parquet by UTC day; a rerun replaces the days it writes."""
+    replace_partitions(summaries.withColumn("day", utc_day(F.col("window_start"))), path, ["day"])
 
 
 def unique_summaries(summaries: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pairtrend.streaming.emitters import (
     DroppedEmitter, LegsEmitter, RowsEmitter, SignalsEmitter, WatermarkEmitter)
 from pairtrend.streaming.series import LEG_VALUES_DDL, PreviousValueStream, WindowJoinStream
 from pairtrend.streaming.windowed import (
-    Emitter, Windowing, WindowedStream, run_until_caught_up)
+    Emitter, Windowing, WindowedStream, run_until_caught_up, write_batch)
 from pairtrend.plans.strategies import strategy_symbols
 
 FEED_DDL = "msg_id bigint, received_at timestamp, value string"
@@ -178,9 +178,8 @@ def stream_csv_signals(spark: SparkSession, source: str, work: str,
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         checked = csv_lines.with_parsed_fields(csv_lines.skip_header_rows(batch))
-        checked.where(~F.col("parsed")).select(
-            "line_id", "file_name", "line_no", "value", "reason").write.mode("overwrite").parquet(
-            f"{quarantine}/batch={batch_id}")
+        write_batch(checked.where(~F.col("parsed")).select(
+            "line_id", "file_name", "line_no", "value", "reason"), quarantine, str(batch_id))
         trades = checked.where(F.col("parsed") & F.col("symbol").isin(list(symbols)))
         return trades.select("line_id", "symbol", "trade_id", "price", "ts")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pairtrend.operators.joins import broadcast_if_small, split_series_name
 from pairtrend.operators.previous import carry_previous
 from pairtrend.streaming.admission import BUCKET_WIDTH, running_max_before
+from pairtrend.streaming.windowed import read_batch, write_batch
 
 LEG_VALUES_DDL = "value_id bigint, leg string, ts timestamp, avg_price double"
 
@@ -31,8 +32,7 @@ class PreviousValueStream:
         spark = batch_df.sparkSession
         prev_batch = batch_id - 1
         state_ddl = "leg string, last struct<value_id: bigint, a: double>"
-        state = (spark.read.schema(state_ddl).parquet(f"{self.state_dir}/batch={prev_batch}")
-                 if batch_id > 0 else spark.createDataFrame([], state_ddl))
+        state = read_batch(spark, self.state_dir, str(prev_batch) if batch_id > 0 else None, state_ddl)
         rows = batch_df.select("value_id", "leg", "ts", "avg_price").withColumn(
             "_v", F.struct(F.col("avg_price").alias("a")))
         # Arrival buckets bound the rows one task orders, even for a series that
@@ -43,12 +43,12 @@ class PreviousValueStream:
         prev = F.when(F.col("prev__v").isNotNull(), F.col("prev__v.a")).when(
             F.col("last").isNotNull(), F.col("last.a")).otherwise(F.lit(0.0))
         out = rows.select("value_id", "leg", "ts", "avg_price", prev.alias("prev_avg_price"))
-        out.write.mode("overwrite").parquet(f"{self.output_dir}/batch={batch_id}")
+        write_batch(out, self.output_dir, str(batch_id))
         latest = batch_df.groupBy("leg").agg(
             F.max(F.struct("value_id", F.col("avg_price").alias("a"))).alias("new"))
         merged = state.join(latest, "leg", "full").select(
             "leg", F.coalesce("new", "last").alias("last"))
-        merged.write.mode("overwrite").parquet(f"{self.state_dir}/batch={batch_id}")
+        write_batch(merged, self.state_dir, str(batch_id))
 
 
 @dataclass
@@ -69,9 +69,8 @@ class WindowJoinStream:
     OPEN_DDL = "strategy string, leg_name string, k bigint, value_id bigint, avg_price double"
 
     def _read(self, spark: SparkSession, kind: str, batch: int | None, ddl: str) -> DataFrame:
-        if batch is None or batch < 0:
-            return spark.createDataFrame([], ddl)
-        return spark.read.schema(ddl).parquet(f"{self.state_dir}/{kind}/batch={batch}")
+        return read_batch(spark, f"{self.state_dir}/{kind}",
+                          None if batch is None or batch < 0 else str(batch), ddl)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -91,13 +90,13 @@ class WindowJoinStream:
         max_ts = rows.agg(F.max("_us")).first()[0]
         seen = [x for x in (clock0, max_ts) if x is not None]
         new_clock = max(seen) if seen else None
-        spark.createDataFrame([(new_clock,)], "clock bigint").write.mode("overwrite").parquet(
-            f"{self.state_dir}/clock/batch={batch_id}")
+        write_batch(spark.createDataFrame([(new_clock,)], "clock bigint"), f"{self.state_dir}/clock",
+                    str(batch_id))
         is_closed = F.lit(new_clock is not None) & (
             (F.col("k") + 1) * w_us + self.delay_seconds * 1_000_000 <= F.lit(new_clock))
         judged = opened.withColumn("_closed", is_closed)
-        judged.where(~F.col("_closed")).drop("_closed").write.mode("overwrite").parquet(
-            f"{self.state_dir}/open/batch={batch_id}")
+        write_batch(judged.where(~F.col("_closed")).drop("_closed"), f"{self.state_dir}/open",
+                    str(batch_id))
         self._emit(judged.where(F.col("_closed")).drop("_closed"), str(batch_id))
 
     def _emit(self, closed: DataFrame, batch: str) -> None:
@@ -112,7 +111,7 @@ class WindowJoinStream:
             "strategy", F.timestamp_seconds(F.col("k") * w).alias("window_start"),
             F.timestamp_seconds((F.col("k") + 1) * w).alias("window_end"),
             "target_value_id", "peer_value_id", "target_avg", "peer_avg")
-        pairs.write.mode("overwrite").parquet(f"{self.output_dir}/batch={batch}")
+        write_batch(pairs, self.output_dir, batch)
 
     def close_all(self, spark: SparkSession, last_batch_id: int | None) -> None:
         self._emit(self._read(spark, "open", last_batch_id, self.OPEN_DDL), "final")

@@ -28,9 +28,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from pairtrend.functions.exact import merge_summary, price_summary
 from pairtrend.operators.aggregates import latest_trade
+from pairtrend.sources.writes import replace_partitions
 from pairtrend.streaming.admission import (
     running_max_before, window_close_micros, window_indexes_of_instant)
 
@@ -68,6 +71,27 @@ class Windowing:
                 for name, v in values.items()}
 
 
+def read_batch(spark: SparkSession, folder: str, batch: str | None,
+               ddl: str | StructType) -> DataFrame:
+    """Rows one micro-batch wrote to ``folder``; a batch that wrote none reads as empty."""
+    if batch is None:
+        return spark.createDataFrame([], ddl)
+    try:
+        return spark.read.schema(ddl).parquet(f"{folder}/batch={batch}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], ddl)
+
+
+def write_batch(df: DataFrame, folder: str, batch: str) -> None:
+    """Write one micro-batch's rows as partition ``batch=<id>`` of ``folder``.
+
+    A micro-batch that Spark runs again replaces its own partition only.
+    """
+    replace_partitions(df.withColumn("batch", F.lit(batch)), folder, ["batch"])
+
+
 class Emitter:
     """Turns closed window summaries into output rows; may keep state of its own."""
 
@@ -95,23 +119,15 @@ class WindowedStream:
 
     # -- state folders ------------------------------------------------------------
 
-    def path(self, kind: str, batch: str) -> str:
-        return f"{self.state_dir}/{kind}/batch={batch}"
-
-    def output_path(self, kind: str, batch: str) -> str:
-        return f"{self.output_dir}/{kind}/batch={batch}"
-
     def read_state(self, spark: SparkSession, kind: str, batch: str | None, ddl: str) -> DataFrame:
-        if batch is None:
-            return spark.createDataFrame([], ddl)
-        return spark.read.schema(ddl).parquet(self.path(kind, batch))
+        return read_batch(spark, f"{self.state_dir}/{kind}", batch, ddl)
 
     def write_state(self, df: DataFrame, kind: str, batch: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(kind, batch))
-        return df.sparkSession.read.schema(df.schema).parquet(self.path(kind, batch))
+        write_batch(df, f"{self.state_dir}/{kind}", batch)
+        return read_batch(df.sparkSession, f"{self.state_dir}/{kind}", batch, df.schema)
 
     def write_output(self, df: DataFrame, kind: str, batch: str) -> None:
-        df.write.mode("overwrite").parquet(self.output_path(kind, batch))
+        write_batch(df, f"{self.output_dir}/{kind}", batch)
 
     def read_output(self, spark: SparkSession, kind: str, ddl: str) -> DataFrame:
         try:
