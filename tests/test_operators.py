@@ -1,4 +1,4 @@
-"""Operators on small hand-built inputs, including the original job's own cases."""
+"""Operators on small hand-built inputs with known results."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def trades(spark, rows):
-    """Trades given as (symbol, price, second after 2024-01-01 00:00:00 UTC[, trade_id])."""
+    """Made-up trades for the tests, given as (symbol, price, second after 2024-01-01 00:00:00 UTC[, trade_id])."""
     data = []
     for i, r in enumerate(rows):
         s, p, sec = r[:3]
@@ -105,7 +105,7 @@ def test_classify_doubles(spark):
     assert got == ["BUY", "SELL", "SELL", "SELL", None, "SELL", "SELL", "SELL"]
 
 
-# Sample output lines published with the original job: signal and four averages.
+# Sample published signal lines: each is re-rendered from its four averages.
 SAMPLE_LINES = [
     "SELL Signal triggered with currentTargetAvgPrice: 191.8071875 lastTargetAvgPrice: 191.97793103448274 currentOtherStockAvgPrice: 247.86621290545202 lastOtherStockAvgPrice: 247.762923564135",
     "BUY Signal triggered with currentTargetAvgPrice: 191.70828124999994 lastTargetAvgPrice: 191.7021428571429 currentOtherStockAvgPrice: 248.03098350451296 lastOtherStockAvgPrice: 248.02881868131865",

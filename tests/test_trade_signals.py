@@ -15,7 +15,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def trades(spark, rows):
-    """Trades given as (symbol, price, second after 2024-01-01 00:00:00 UTC)."""
+    """Made-up trades for the tests, given as (symbol, price, second after 2024-01-01 00:00:00 UTC)."""
     data = [(s, i, p, 1, "X", T0 + dt.timedelta(seconds=sec) if sec is not None else None)
             for i, (s, p, sec) in enumerate(rows)]
     return spark.createDataFrame(data, TRADE_SCHEMA)
