@@ -12,6 +12,8 @@ from pairtrend.operators.aggregates import with_means
 from pairtrend.operators.previous import carry_previous
 from pairtrend.operators.windows import window_bounds
 from pairtrend.plans.signals import legs_from_symbol_windows, signals_from_legs
+from pairtrend.plans.sinks import signal_lines
+from pairtrend.sources.writes import replace_partitions
 from pairtrend.streaming.admission import window_close_micros
 from pairtrend.streaming.windowed import SHAPE, Emitter, WindowedStream
 
@@ -62,10 +64,11 @@ class SignalsEmitter(Emitter):
     kind = "signals"
 
     def __init__(self, target: str | None = None, targets: DataFrame | None = None,
-                 output_keys: tuple[str, ...] = ()):
+                 output_keys: tuple[str, ...] = (), lines: bool = False):
         self.target = target
         self.targets = targets
         self.output_keys = output_keys
+        self.lines = lines
 
     def legs_ddl(self, stream: WindowedStream) -> str:
         return f"{stream.windowing.key_ddl()}, last_target {LEG_DDL}, last_peer {LEG_DDL}"
@@ -87,7 +90,11 @@ class SignalsEmitter(Emitter):
             "prev_target": F.coalesce("prev_target", "last_target"),
             "prev_peer": F.coalesce("prev_peer", "last_peer")})
         legs = legs.select("*", *_bounds())
-        stream.write_output(signals_from_legs(legs, keys=list(self.output_keys)), self.kind, batch)
+        signals = signals_from_legs(legs, keys=list(self.output_keys))
+        stream.write_output(signals, self.kind, batch)
+        if self.lines:
+            replace_partitions(signal_lines(signals).withColumn("batch", F.lit(batch)),
+                               f"{stream.output_dir}/lines", ["batch"], fmt="text")
 
         latest = legs.groupBy(*keys).agg(
             F.max_by("target", F.when(F.col("target").isNotNull(), F.col("k"))).alias("t"),

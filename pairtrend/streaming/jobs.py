@@ -68,9 +68,13 @@ def stream_trade_signals(spark: SparkSession, source: str, work: str,
                          window_seconds: int = DEFAULTS.window_seconds,
                          slide_seconds: int = DEFAULTS.slide_seconds,
                          delay_seconds: int = DEFAULTS.delay_seconds, finish: bool = True,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The signal job, continuously, over feed messages landing in ``source``."""
-    job = _windowed(SignalsEmitter(target), work,
+                         max_files_per_trigger: int | None = None, lines: bool = False) -> DataFrame:
+    """The signal job, continuously, over feed messages landing in ``source``.
+
+    With ``lines=True`` every decided signal is also published as its one-line
+    sentence under ``<work>/output/lines`` (see :func:`read_signal_lines`).
+    """
+    job = _windowed(SignalsEmitter(target, lines=lines), work,
                     Windowing(window_seconds, slide_seconds, delay_seconds), symbols)
     _run(spark, source, FEED_DDL, job, work, finish, max_files_per_trigger)
     return job.read_output(spark, "signals", SIGNALS_DDL)
@@ -189,6 +193,11 @@ def stream_csv_signals(spark: SparkSession, source: str, work: str,
     return job.read_output(spark, "signals", SIGNALS_DDL)
 
 
+def read_signal_lines(spark: SparkSession, work: str) -> DataFrame:
+    """The sentences a signal stream published, one row per signal."""
+    return spark.read.text(f"{work}/output/lines").select("value")
+
+
 def read_quarantine(spark: SparkSession, work: str) -> DataFrame:
     """Lines a CSV stream set aside, with their reason."""
     return spark.read.parquet(f"{work}/quarantine").drop("batch")

@@ -53,12 +53,16 @@ def test_golden_case_with_restart(spark, scratch_dir):
     feed.land(GOLDEN[:5])
     feed.land(GOLDEN[5:10])
     first = streams.stream_trade_signals(spark, feed.folder, work, finish=False,
-                                         max_files_per_trigger=1)
+                                         max_files_per_trigger=1, lines=True)
     assert signal_rows(first) == GOLDEN_SIGNALS[:4]
     feed.land(GOLDEN[10:])
     final = streams.stream_trade_signals(spark, feed.folder, work, finish=True,
-                                         max_files_per_trigger=1)
+                                         max_files_per_trigger=1, lines=True)
     assert signal_rows(final) == GOLDEN_SIGNALS
+    published = [r.value for r in streams.read_signal_lines(spark, work).collect()]
+    assert len(published) == len(GOLDEN_SIGNALS)
+    assert ("BUY Signal triggered with currentTargetAvgPrice: 100.0 lastTargetAvgPrice: 0.0 "
+            "currentOtherStockAvgPrice: 255.0 lastOtherStockAvgPrice: 0.0") in published
 
 
 @pytest.mark.parametrize("per_file", [1, 2])
