@@ -153,3 +153,44 @@ def test_approximate_statistics_within_bounds(spark, sf001):
             assert abs(top[(r.day, r.symbol)] - r["count"]) <= 0.01 * r["count"]
         if share < 0.015:
             assert (r.day, r.symbol) not in top
+
+
+def _within_rank(values, q, got):
+    """True when ``got`` is one of the values at a position within 1% of n of ceil(q n)."""
+    values = sorted(values)
+    n = len(values)
+    target = math.ceil(q * n)
+    slack = math.ceil(0.01 * n)
+    lo, hi = max(1, target - slack), min(n, target + slack)
+    return any(values[i - 1] == got for i in range(lo, hi + 1))
+
+
+def test_price_quantiles_within_rank_bounds(spark, sf001):
+    from pairtrend.sources.tables import trade_history
+    th = trade_history(spark, sf001)
+    valid = th.where(F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("ts").isNotNull()
+                     & ~F.isnan("price"))
+    prices = {}
+    for r in valid.select(F.to_date("ts").alias("day"), "symbol", "price").collect():
+        prices.setdefault((r.day, r.symbol), []).append(r.price)
+    got = approx.approx_price_quantiles(th).collect()
+    assert len(got) == len(prices)
+    for r in got:
+        values = prices[(r.day, r.symbol)]
+        assert _within_rank(values, 0.5, r.p50) and _within_rank(values, 0.95, r.p95)
+
+
+def test_feed_delay_quantiles_within_rank_bounds(spark, sf001):
+    from pairtrend.sources import feed
+    from pairtrend.sources.tables import feed_messages
+    trades = feed.feed_trades(feed_messages(spark, sf001))
+    delays = {}
+    for r in trades.select(F.date_trunc("hour", "received_at").alias("h"),
+                           ((F.unix_micros("received_at") - F.unix_micros("ts")) / 1000.0).alias("d")).collect():
+        delays.setdefault(r.h, []).append(r.d)
+    got = approx.feed_delay_quantiles(trades).collect()
+    assert {r.hour_start for r in got} == set(delays)
+    for r in got:
+        assert r.n == len(delays[r.hour_start])
+        assert _within_rank(delays[r.hour_start], 0.5, r.p50_ms)
+        assert _within_rank(delays[r.hour_start], 0.99, r.p99_ms)
