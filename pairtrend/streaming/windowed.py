@@ -15,9 +15,12 @@ it
 State lives in Parquet folders named by batch id below a state folder on the
 shared checkpoint file system: open window summaries, the clock of every
 partition, and whatever an emitter keeps.  A batch reads the state of the
-batch before it and overwrites its own, so a batch that Spark re-runs after a
-failure produces the same state and output again.  When the input is known
-to be complete, :meth:`WindowedStream.close_all` emits the open windows.
+batch before it and replaces its own, so a batch that Spark re-runs after a
+failure produces the same state and output again.  Once a batch is written,
+state snapshots that this job wrote earlier in the same run and that no
+re-run can need (all but the last ``retain_batches``) are removed; outputs
+are never removed.  When the input is known to be complete,
+:meth:`WindowedStream.close_all` emits the open windows.
 """
 
 from __future__ import annotations
@@ -116,6 +119,10 @@ class WindowedStream:
     output_dir: str
     order: str = "msg_id"
     prepare: Callable[[DataFrame, int], DataFrame] | None = None
+    retain_batches: int = 2
+
+    def __post_init__(self) -> None:
+        self._written: list[str] = []     # state folders written by this run, oldest first
 
     # -- state folders ------------------------------------------------------------
 
@@ -124,6 +131,7 @@ class WindowedStream:
 
     def write_state(self, df: DataFrame, kind: str, batch: str) -> DataFrame:
         write_batch(df, f"{self.state_dir}/{kind}", batch)
+        self._written.append(f"{self.state_dir}/{kind}/batch={batch}")
         return read_batch(df.sparkSession, f"{self.state_dir}/{kind}", batch, df.schema)
 
     def write_output(self, df: DataFrame, kind: str, batch: str) -> None:
@@ -200,6 +208,21 @@ class WindowedStream:
         finally:
             rows.unpersist()
             trades.unpersist()
+        self._drop_old_state(spark, batch_id)
+
+    def _drop_old_state(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove this run's own state snapshots older than the retained batches."""
+        oldest_kept = batch_id - self.retain_batches + 1
+        stale = [p for p in self._written
+                 if p.rsplit("batch=", 1)[1].isdigit() and int(p.rsplit("batch=", 1)[1]) < oldest_kept]
+        if not stale:
+            return
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in stale:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+            self._written.remove(folder)
 
     # -- end of input -----------------------------------------------------------------
 

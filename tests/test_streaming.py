@@ -77,6 +77,9 @@ def test_late_trades_left_out_of_closed_windows_only(spark, scratch_dir, per_fil
     got = sorted(((r.window_end - T0).total_seconds(), r.avg_price, r.trade_count)
                  for r in out.collect())
     assert got == [(30, 10.0, 1), (60, 15.0, 2), (90, 35.0, 4), (120, 35.0, 2)]
+    if per_file == 1:
+        kept = sorted(os.listdir(os.path.join(scratch_dir, "job", "state", "open")))
+        assert [k for k in kept if k.startswith("batch=")] == ["batch=2", "batch=3"]
     late = streams.late_trades(spark, feed.folder, os.path.join(scratch_dir, "late"),
                                max_files_per_trigger=per_file)
     assert sorted((r.msg_id, r.dropped) for r in late.collect()) == [(4, 1), (5, 2)]
