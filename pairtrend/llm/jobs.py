@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairtrend.llm import exact_copies, mixing, packing, repeated_lines, storage, token_files, tokens
+from pairtrend.llm import (exact_copies, mixing, packing, repeated_lines, repeated_passages, shingle_join,
+                           storage, token_files, tokens)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -40,3 +41,15 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
                                  tokens.tokenizer_file(TOKENIZER), path, end=1)
     return token_files.read_token_file(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies by the Jaccard similarity of five-word shingles."""
+    return shingle_join.linked_documents(storage.read_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from each document because 35 words around them stand elsewhere."""
+    found = repeated_passages.without_repeated_passages(storage.read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
