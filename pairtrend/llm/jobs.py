@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairtrend.llm import (exact_copies, mixing, packing, repeated_lines, repeated_passages, shingle_join,
-                           storage, token_files, tokens)
+                           storage, token_files, tokens, toxicity, vector_copies)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -53,3 +53,17 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_passages.without_repeated_passages(storage.read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed",
                         F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model that a quarter of the ids never trained."""
+    documents = storage.read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(documents, storage.read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.scored(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return vector_copies.near_copies(storage.read_table(spark, folder, "embeddings"))

@@ -230,7 +230,7 @@ def linked_documents(documents: DataFrame, width: int = 5, percent: int = 75) ->
 
     links = (members.join(blocks, "component").withColumn("block", block)
              .select("component", "low", "items", "block", F.explode(pairs).alias("pair"))
-             .groupBy("component", "pair").applyInArrow(compare, "a long, b long"))
+             .repartition("component", "pair").groupBy("component", "pair").applyInArrow(compare, "a long, b long"))
     groups = stored(components(links), "set-groups").withColumnRenamed("item", "low")
     named = (groups.join(classes, "low").withColumn("component_id", F.min("doc_id").over(Window.partitionBy("component")))
              .select("low", "component_id"))
