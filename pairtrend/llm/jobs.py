@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairtrend.llm import (exact_copies, mixing, packing, repeated_lines, repeated_passages, shingle_join,
-                           storage, token_files, tokens, toxicity, vector_copies)
+from pairtrend.llm import (exact_copies, mixing, packing, personal_data, repeated_lines, repeated_passages,
+                           shingle_join, storage, token_files, tokens, toxicity, vector_copies)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -67,3 +67,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.93."""
     return vector_copies.near_copies(storage.read_table(spark, folder, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers and places of personal data in every document."""
+    found = personal_data.personal_data(storage.read_table(spark, folder, "documents"))
+    strict = list(personal_data.STRICT)
+    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in strict],
+                        F.sha2(personal_data.span_text(strict).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.span_text([*strict, "other"]).alias("spans"))
