@@ -26,8 +26,8 @@ from pairtrend.llm.words import slices, split_words
 _LENGTH = 20
 _GAP = 0.6
 _PARTS = 3
-_OVERLAP = 0.6
-_DECAY = np.tril(_GAP ** np.abs(np.subtract.outer(np.arange(_LENGTH), np.arange(_LENGTH), dtype=np.float64)))
+_OVERLAP = 0.75
+_DECAY = np.tril(_GAP ** np.abs(np.subtract.outer(np.arange(_LENGTH), np.arange(_LENGTH)))).astype(np.float32)
 
 
 def letters(words: pa.Array) -> np.ndarray:
@@ -43,7 +43,7 @@ def letters(words: pa.Array) -> np.ndarray:
 def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The kernel of each pair of rows, not normalised."""
     equal = (left[:, :, None] == right[:, None, :]) & (left[:, :, None] > 0)
-    equal = equal * _GAP ** 2
+    equal = equal * np.float32(_GAP ** 2)
     found = equal
     for _ in range(_PARTS - 1):
         before = _DECAY @ found @ _DECAY.T
@@ -53,32 +53,40 @@ def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _pairs(words: np.ndarray, distance: int) -> np.ndarray:
-    """A 64-bit set of the letter pairs up to ``distance`` apart in each word."""
-    out = np.zeros(len(words), np.uint64)
-    for step in range(1, distance + 1):
-        a, b = words[:, :-step].astype(np.uint64), words[:, step:].astype(np.uint64)
-        bits = np.where(b > 0, np.uint64(1) << ((a * np.uint64(37) + b) & np.uint64(63)), np.uint64(0))
-        out |= np.bitwise_or.reduce(bits, axis=1)
+    """The letter pairs up to ``distance`` apart in each word, as two hashed 64-bit sets."""
+    out = np.zeros((2, len(words)), np.uint64)
+    columns = np.ascontiguousarray(words.T).astype(np.uint64)
+    for start in range(_LENGTH - 1):
+        for second in columns[start + 1:start + 1 + distance]:
+            there = (second > 0).astype(np.uint64)
+            pair = columns[start] * np.uint64(37) + second
+            out[0] |= there << (pair & np.uint64(63))
+            out[1] |= there << ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58))
     return out
 
 
 def to_landmarks(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """Squared normalised kernel of each word with each landmark.
 
-    It is zero for words that lack most of a landmark's neighbouring letter pairs.
+    It is zero for words that lack a quarter of a landmark's neighbouring letter
+    pairs, even with one letter put in between.
     """
     out = np.zeros((len(words), len(landmarks)), np.float32)
-    wide, close = _pairs(words, 3), _pairs(landmarks, 1)
-    own = {}
-    for j, landmark in enumerate(landmarks):
-        likely = np.flatnonzero(np.bitwise_count(wide & close[j]) >= _OVERLAP * np.bitwise_count(close[j]))
-        for part in np.array_split(likely, len(likely) // 4096 + 1):
-            rows = words[part]
-            value = similarity(rows, np.broadcast_to(landmark, rows.shape))
-            new = part[[i not in own for i in part.tolist()]]
-            own.update(zip(new.tolist(), similarity(words[new], words[new]).tolist()))
-            norm = np.array([own[i] for i in part.tolist()]) * similarity(landmark[None], landmark[None])
-            out[part, j] = value ** 2 / np.maximum(norm, 1e-12)
+    wide, close = _pairs(words, 2), _pairs(landmarks, 1)
+    likely = [np.flatnonzero(np.all([np.bitwise_count(one & mark[j]) >= _OVERLAP * np.bitwise_count(mark[j])
+                                     for one, mark in zip(wide, close)], axis=0)) for j in range(len(landmarks))]
+    row = np.concatenate([np.zeros(0, np.int64), *likely])
+    column = np.repeat(np.arange(len(landmarks)), [len(one) for one in likely])
+    different, own = np.unique(row, return_inverse=True)
+    norms = np.zeros(len(different))
+    for start in range(0, len(different), 2048):
+        part = words[different[start:start + 2048]]
+        norms[start:start + 2048] = similarity(part, part)
+    marks = similarity(landmarks, landmarks)
+    for start in range(0, len(row), 2048):
+        i, j = row[start:start + 2048], column[start:start + 2048]
+        value = similarity(words[i], landmarks[j])
+        out[i, j] = value ** 2 / np.maximum(norms[own[start:start + 2048]] * marks[j], 1e-12)
     return out
 
 
