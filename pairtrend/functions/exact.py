@@ -7,14 +7,14 @@ shortest decimal text of each double, and means are divided in decimal at a
 fixed scale.  Equal means then compare equal whatever the order of summation,
 and partial sums merge exactly across partitions, panes and sources.
 
-A group whose prices are not all finite (NaN or infinity) has no exact mean;
-its double mean carries the NaN and comparisons fall back to doubles.
+A group has no exact mean if one of its prices has no such decimal form (NaN,
+infinity, or digits beyond its scale); comparisons then fall back to doubles.
 
 Every summary is four columns, all mergeable by ``sum``:
 
 * ``n``   number of non-null prices
 * ``s``   double sum of prices
-* ``xs``  decimal sum of the prices that are finite
+* ``xs``  decimal sum of the prices that have a decimal form
 * ``xn``  number of prices that entered ``xs``
 """
 
@@ -36,8 +36,15 @@ SUMMARY_COLUMNS = ("n", "s", "xs", "xn")
 
 
 def exact_price(price: Column) -> Column:
-    """The price as a decimal, or null when NaN, infinite or out of range."""
-    return price.try_cast(PRICE_DECIMAL)
+    """The decimal that reads back as the same double, or null if there is none."""
+    x = price.try_cast(PRICE_DECIMAL)
+    return F.when(x.cast("double") == price, x)
+
+
+def exact_sum(total: Column) -> Column:
+    """The decimal behind a double sum of prices, but for the sum's rounding, or null."""
+    x = total.try_cast(PRICE_DECIMAL)
+    return F.when(F.abs(x.cast("double") - total) <= F.abs(total) * 1e-13, x)
 
 
 def price_summary(price: Column) -> list[Column]:
@@ -62,7 +69,7 @@ def merge_summary() -> list[Column]:
 
 
 def exact_mean(n: Column, xs: Column, xn: Column) -> Column:
-    """Decimal mean when every price of the group was finite, else null."""
+    """Decimal mean when every price of the group has a decimal form, else null."""
     q = xs.try_cast(MEAN_DECIMAL) / n.cast(COUNT_DECIMAL)
     return F.when((n > 0) & (xn == n), q)
 

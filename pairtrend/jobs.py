@@ -16,7 +16,7 @@ from pairtrend.config import DEFAULTS, job_folder
 from pairtrend.functions import timefns
 from pairtrend.operators import aggregates, filters, joins, previous, trades as trade_ops, windows
 from pairtrend.plans import signals as signal_plans
-from pairtrend.plans import approx, incremental, ingest, legs, sinks, strategies, summaries
+from pairtrend.plans import approx, incremental, ingest, legs, review, sinks, strategies, summaries
 from pairtrend.sources import csv_lines, feed, tables
 
 
@@ -301,7 +301,25 @@ def signal_sink(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_signal_lines(trade_signals(spark, root), folder)
 
 
-def incremental_trade_signals(spark: SparkSession, root: str) -> DataFrame:
-    """The standard signals built day by day, carrying open windows and last leg values."""
-    folder = job_folder(spark, "incremental_signals")
+def incremental_trade_signals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The standard signals built day by day, carrying open windows and last leg values.
+
+    A later call with the same ``work`` folder runs only the days that are new.
+    """
+    folder = work or job_folder(spark, "incremental_signals")
     return incremental.incremental_trade_signals(tables.trade_history(spark, root), folder)
+
+
+def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the target moved as each standard signal said."""
+    return review.signal_outcomes(tables.trade_history(spark, root))
+
+
+def leg_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the target's mean lay from its peers', against the last hour."""
+    return review.leg_divergence(trade_signals(spark, root))
+
+
+def feed_symbol_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The longest silence of every symbol in each day's session."""
+    return review.feed_symbol_gaps(tables.feed_messages(spark, root))

@@ -33,25 +33,3 @@ def window_join(values: DataFrame, window_seconds: int = 30) -> DataFrame:
     return target.join(peer, ["strategy", "window_start"], "inner").select(
         "strategy", "window_start", "window_end", "target_value_id", "peer_value_id",
         "target_avg", "peer_avg")
-
-
-def broadcast_if_small(small: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast of ``small`` only after checking its row count.
-
-    Beyond ``max_rows`` the side is returned unchanged, so Spark plans a
-    shuffle join (and adaptive execution may still broadcast it at runtime).
-    """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def keep_listed(df: DataFrame, column: str, listed: DataFrame, max_list: int = 10_000) -> DataFrame:
-    """Rows whose ``column`` is among ``listed``'s single column.
-
-    A short list becomes an ``IN`` predicate that reaches the Parquet scan; a
-    long one becomes a left-semi join.
-    """
-    values = listed.distinct().limit(max_list + 1).collect()
-    if len(values) <= max_list:
-        return df.where(F.col(column).isin([r[0] for r in values]))
-    return df.join(listed.distinct().withColumnRenamed(listed.columns[0], column), column, "left_semi")

@@ -32,24 +32,15 @@ from pairtrend.operators.filters import valid_subscribed
 from pairtrend.operators.previous import carry_previous
 from pairtrend.operators.windows import window_bounds
 from pairtrend.plans.signals import legs_from_symbol_windows, signals_from_legs
-from pairtrend.sources.writes import replace_partitions
+from pairtrend.sources.writes import read_covered, replace_covered
 
 LEG = "struct<d: double, x: decimal(38,20)>"
 PANES_DDL = "symbol string, pane bigint, n bigint, s double, xs decimal(38,10), xn bigint, day date"
 LEGS_DDL = f"k bigint, target {LEG}, peer {LEG}, day date"
 
 
-def _write(df: DataFrame, path: str) -> None:
-    replace_partitions(df, path, ["day"])
-
-
-def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], ddl)
-        raise
+def _write(df: DataFrame, path: str, *days: dt.date) -> None:
+    replace_covered(df, path, df.sparkSession.createDataFrame([(day,) for day in days], "day date"))
 
 
 def trade_days(trades: DataFrame, symbols: Sequence[str] = DEFAULTS.symbols) -> list[dt.date]:
@@ -66,13 +57,16 @@ def run_day(trades: DataFrame, day: dt.date, folder: str, target: str = DEFAULTS
     spark = trades.sparkSession
     g = pane_seconds(window_seconds, slide_seconds)
     day_lit = F.lit(day).cast("date")
-    valid = valid_subscribed(trades, symbols).where(utc_day(F.col("ts")) == day_lit)
+    day_start = (day - dt.date(1970, 1, 1)).days * 86_400
+    # A range of times, unlike a computed date, reaches the scan of the trades.
+    valid = valid_subscribed(trades, symbols).where(
+        (F.col("ts") >= F.timestamp_seconds(F.lit(day_start)))
+        & (F.col("ts") < F.timestamp_seconds(F.lit(day_start + 86_400))))
     panes = pane_summary(valid.select("symbol", "price", "ts"), g).withColumn("day", day_lit)
-    _write(panes, f"{folder}/panes")
+    _write(panes, f"{folder}/panes", day)
 
-    day_start = (day - dt.date(1970, 1, 1)).days * 86_400
     reach = day_start - window_seconds          # earliest pane start a window of this day needs
-    all_panes = _read(spark, f"{folder}/panes", PANES_DDL).where(
+    all_panes = read_covered(spark, f"{folder}/panes", PANES_DDL).where(
         (F.col("day") >= F.lit(day - dt.timedelta(days=(window_seconds // 86_400) + 1)))
         & (F.col("day") <= day_lit) & (F.col("pane") * g >= F.lit(reach)))
     sw = with_means(window_summary(all_panes.drop("day"), g, window_seconds, slide_seconds))
@@ -84,7 +78,10 @@ def run_day(trades: DataFrame, day: dt.date, folder: str, target: str = DEFAULTS
     legs = legs.withColumn("day", F.date_from_unix_date(
         floor_div(last_instant, MICROS_PER_DAY).cast("int")))
 
-    earlier = _read(spark, f"{folder}/legs", LEGS_DDL).where(F.col("day") < day_lit)
+    # Windows of this day can run into the following ones.
+    touched = [day + dt.timedelta(days=n) for n in range((window_seconds - 1) // 86_400 + 2)]
+
+    earlier = read_covered(spark, f"{folder}/legs", LEGS_DDL).where(F.col("day") < day_lit)
     carried = earlier.agg(
         F.max_by("target", F.when(F.col("target").isNotNull(), F.col("k"))).alias("last_target"),
         F.max_by("peer", F.when(F.col("peer").isNotNull(), F.col("k"))).alias("last_peer"))
@@ -94,20 +91,26 @@ def run_day(trades: DataFrame, day: dt.date, folder: str, target: str = DEFAULTS
         F.broadcast(carried.withColumn("_one", F.lit(1))), "_one").drop("_one").withColumns({
         "prev_target": F.coalesce("prev_target", "last_target"),
         "prev_peer": F.coalesce("prev_peer", "last_peer")}).drop("last_target", "last_peer")
-    _write(legs.select("k", "target", "peer", "day"), f"{folder}/legs")
+    _write(legs.select("k", "target", "peer", "day"), f"{folder}/legs", *touched)
     bounded = with_prev.select("*", *window_bounds(F.col("k"), window_seconds, slide_seconds))
-    _write(signals_from_legs(bounded, keys=["day"]), f"{folder}/signals")
+    _write(signals_from_legs(bounded, keys=["day"]), f"{folder}/signals", *touched)
 
 
 def read_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, f"{folder}/signals",
+    return read_covered(spark, f"{folder}/signals",
                  "window_start timestamp, window_end timestamp, target_avg double, "
                  "target_prev double, peer_avg double, peer_prev double, signal string, day date"
                  ).drop("day")
 
 
-def incremental_trade_signals(trades: DataFrame, folder: str, **params) -> DataFrame:
-    """Run every day of ``trades`` in date order; returns the signal table."""
+def incremental_trade_signals(trades: DataFrame, folder: str, again: bool = False, **params) -> DataFrame:
+    """Run the days of ``trades`` that ``folder`` lacks, in order; returns the signal table.
+
+    With ``again`` every day runs, also those that an earlier call has done.
+    """
+    done = set() if again else {row.day for row in read_covered(
+        trades.sparkSession, f"{folder}/panes", PANES_DDL).select("day").distinct().collect()}
     for day in trade_days(trades, params.get("symbols", DEFAULTS.symbols)):
-        run_day(trades, day, folder, **params)
+        if day not in done:
+            run_day(trades, day, folder, **params)
     return read_signals(trades.sparkSession, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +21,22 @@ def signal_lines(signals: DataFrame) -> DataFrame:
 def write_signal_lines(signals: DataFrame, folder: str) -> DataFrame:
     """Write signal lines to ``folder`` by UTC day; returns them read back.
 
-    A rerun replaces the days it writes, so no line is ever repeated.
+    Afterwards the folder holds exactly these lines: a day that has none any more
+    keeps one empty line, which is left out when reading.
     """
     decided = signals.where(F.col("signal").isNotNull())
     lines = decided.select(
         signal_message(F.col("signal"), F.col("target_avg"), F.col("target_prev"),
                        F.col("peer_avg"), F.col("peer_prev")).alias("value"),
         utc_day(F.col("window_end")).alias("day"))
-    replace_partitions(lines, folder, ["day"], fmt="text")
-    return signals.sparkSession.read.text(folder).select("value")
+    spark = signals.sparkSession
+    schema = "value string, day date"
+    try:
+        published = spark.read.schema(schema).text(folder).select("day").distinct()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        published = spark.createDataFrame([], "day date")
+    emptied = published.select(F.lit("").alias("value"), "day")
+    replace_partitions(lines.unionByName(emptied), folder, ["day"], fmt="text")
+    return spark.read.schema(schema).text(folder).select("value").where("value <> ''")

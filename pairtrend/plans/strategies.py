@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pairtrend.functions.exact import merge_summary
 from pairtrend.operators.aggregates import pane_summary, with_means
 from pairtrend.operators.filters import drop_null_trades
-from pairtrend.operators.joins import broadcast_if_small, keep_listed
 from pairtrend.operators.windows import window_bounds, window_indexes_of_pane
 from pairtrend.plans.signals import legs_from_symbol_windows, signals_from_legs, with_previous_legs
 
@@ -54,10 +53,10 @@ def strategy_legs(trades: DataFrame, strategies: DataFrame) -> DataFrame:
     """Per strategy and window: both legs and their previous values."""
     subs = strategy_symbols(strategies)
     g = common_pane_seconds(strategies)
-    valid = keep_listed(drop_null_trades(trades).select("symbol", "price", "ts"), "symbol",
-                        subs.select("symbol"))
+    valid = drop_null_trades(trades).select("symbol", "price", "ts").join(
+        subs.select("symbol").distinct(), "symbol", "left_semi")
     panes = pane_summary(valid, g)
-    per_strategy = panes.join(broadcast_if_small(subs), "symbol")
+    per_strategy = panes.join(subs, "symbol")
     k = window_indexes_of_pane(F.col("pane"), g, F.col("window_seconds"), F.col("slide_seconds"))
     sw = (per_strategy.withColumn("k", F.explode(k))
           .groupBy(*STRATEGY_KEYS, "k", "symbol").agg(*merge_summary()))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairtrend.config import DEFAULTS, pane_seconds
-from pairtrend.functions.exact import PRICE_DECIMAL, price_summary
+from pairtrend.functions.exact import exact_sum, price_summary
 from pairtrend.functions.timefns import utc_day
 from pairtrend.operators.aggregates import (
     basket, pane_summary, symbol_windows, window_summary, with_means)
@@ -27,7 +27,7 @@ SUMMARY_PANE_SECONDS = 30
 
 
 def _price_sum() -> F.Column:
-    """Sum of prices: the exact decimal sum where all prices are finite."""
+    """Sum of prices: the exact decimal sum where all prices have one."""
     return F.when(F.col("xn") == F.col("n"), F.col("xs").cast("double")).otherwise(F.col("s"))
 
 
@@ -139,13 +139,20 @@ def build_price_summaries(trades: DataFrame, source: str = "trade_history") -> D
 
 
 def write_price_summaries(summaries: DataFrame, path: str) -> None:
-    """Store summaries as Parquet by UTC day; a rerun replaces the days it writes."""
-    replace_partitions(summaries.withColumn("day", utc_day(F.col("window_start"))), path, ["day"])
+    """Store summaries as Parquet by source and UTC day.
+
+    A rerun replaces the days it writes of its own source; other sources stay.
+    """
+    replace_partitions(summaries.withColumn("day", utc_day(F.col("window_start"))), path, ["source", "day"])
 
 
 def unique_summaries(summaries: DataFrame) -> DataFrame:
-    """One row per ``summary_id`` (copies are identical), without null sums."""
-    return summaries.where(F.col("price_sum").isNotNull()).dropDuplicates(["summary_id"])
+    """One row per summary (copies are identical), without null sums.
+
+    Source, symbol and pane tell summaries apart whose hashed ids collide.
+    """
+    return summaries.where(F.col("price_sum").isNotNull()).dropDuplicates(
+        ["summary_id", "source", "symbol", "window_start"])
 
 
 def merge_average_summaries(summaries: DataFrame) -> DataFrame:
@@ -185,16 +192,23 @@ def _aligned_panes(summaries: DataFrame, g: int = SUMMARY_PANE_SECONDS) -> DataF
 def _summary_pane_rows(summaries: DataFrame, g: int = SUMMARY_PANE_SECONDS) -> DataFrame:
     """Aligned summaries as pane summaries ``(symbol, pane, n, s, xs, xn)``."""
     rows = _aligned_panes(summaries, g)
-    x = F.col("price_sum").try_cast(PRICE_DECIMAL)
+    x = exact_sum(F.col("price_sum"))
     return rows.groupBy(
         "symbol", (F.unix_micros("window_start") / (g * 1_000_000)).cast("long").alias("pane")).agg(
         F.sum("trade_count").alias("n"), F.sum("price_sum").alias("s"), F.sum(x).alias("xs"),
         F.sum(F.when(x.isNotNull(), F.col("trade_count")).otherwise(0)).alias("xn"))
 
 
+def _check_tiling(window_seconds: int, slide_seconds: int) -> None:
+    if window_seconds % SUMMARY_PANE_SECONDS or slide_seconds % SUMMARY_PANE_SECONDS:
+        raise ValueError(f"stored panes of {SUMMARY_PANE_SECONDS} s do not tile windows of "
+                         f"{window_seconds} s sliding by {slide_seconds} s")
+
+
 def sliding_from_summaries(summaries: DataFrame, window_seconds: int = DEFAULTS.window_seconds,
                            slide_seconds: int = DEFAULTS.slide_seconds) -> DataFrame:
     """Each symbol's sliding-window mean merged from stored 30 s pane summaries."""
+    _check_tiling(window_seconds, slide_seconds)
     g = SUMMARY_PANE_SECONDS
     panes = _summary_pane_rows(summaries, g)
     windows = window_summary(panes, g, window_seconds, slide_seconds).where(F.col("n") > 0)
@@ -208,6 +222,7 @@ def summary_trade_signals(summaries: DataFrame, target: str = DEFAULTS.target,
                           window_seconds: int = DEFAULTS.window_seconds,
                           slide_seconds: int = DEFAULTS.slide_seconds) -> DataFrame:
     """The signal job over stored pane summaries instead of raw trades."""
+    _check_tiling(window_seconds, slide_seconds)
     g = SUMMARY_PANE_SECONDS
     panes = _summary_pane_rows(summaries.where(F.col("symbol").isin(list(symbols))), g)
     sw = window_summary(panes, g, window_seconds, slide_seconds).where(F.col("n") > 0)

@@ -22,7 +22,8 @@ FEED_TRADE_COLUMNS = ("msg_id", "received_at", "symbol", "trade_id", "price", "s
 
 
 MEMBERS = ("type", "symbol", "trade_id", "price", "size", "exchange", "ts")
-MEMBERS_DDL = ", ".join(f"{m} variant" for m in MEMBERS)
+MEMBERS_DDL = ", ".join(f"{m}: variant" for m in MEMBERS)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _kind_of(member: Column) -> Column:
@@ -44,16 +45,21 @@ def _parse(messages: DataFrame, value: str) -> DataFrame:
     (empty objects, other objects, arrays, scalars, malformed text) are
     checked with a full parse, which only those rows pay for.
     """
+    # The text is read as the only element of an array: text behind the object,
+    # which a parser of single values skips, then makes it malformed.
     # The parse runs inside a one-row generator: filters placed later (on the
     # kind or the symbol) then read its output column, instead of Catalyst
     # pushing them below the parse and re-parsing the text once per reference.
-    j = F.from_json(F.col(value), MEMBERS_DDL)
-    parsed = messages.select("*", F.inline(F.array(F.struct(j.alias("_j")))))
+    alone = F.concat(F.lit("["), F.col(value), F.lit("]"))
+    elements = F.from_json(alone, f"array<struct<{MEMBERS_DDL}>>", STRICT_JSON)
+    only = F.when(F.size(elements) == 1, elements[0])
+    parsed = messages.select("*", F.inline(F.array(F.struct(only.alias("_j")))))
     has_member = F.lit(False)
     for m in MEMBERS:
         has_member = has_member | F.col(f"_j.{m}").isNotNull()
     full_check = F.coalesce(
-        F.schema_of_variant(F.try_parse_json(F.col(value))).startswith("OBJECT<"), F.lit(False))
+        F.schema_of_variant(F.try_parse_json(alone)).startswith("ARRAY<OBJECT<")
+        & F.col("_j").isNotNull(), F.lit(False))
     is_object = (F.when(F.col(value).isNull(), F.lit(False))
                  .when(has_member & F.ltrim(F.col(value)).startswith("{"), F.lit(True))
                  .otherwise(full_check))

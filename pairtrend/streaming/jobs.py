@@ -50,6 +50,8 @@ def _feed_trades(symbols: Sequence[str] | None):
 
 def _run(spark: SparkSession, source: str, ddl: str, job, work: str, finish: bool,
          max_files_per_trigger: int | None) -> None:
+    if isinstance(job, WindowedStream) and job.is_finished(spark):
+        raise RuntimeError(f"the stream below {work} is finished; start a new one in another folder")
     stream = read_folder_stream(spark, source, ddl, max_files_per_trigger)
     last = run_until_caught_up(stream, job, f"{work}/checkpoint")
     if finish:
@@ -67,7 +69,7 @@ def stream_trade_signals(spark: SparkSession, source: str, work: str,
                          target: str = DEFAULTS.target, symbols: Sequence[str] = DEFAULTS.symbols,
                          window_seconds: int = DEFAULTS.window_seconds,
                          slide_seconds: int = DEFAULTS.slide_seconds,
-                         delay_seconds: int = DEFAULTS.delay_seconds, finish: bool = True,
+                         delay_seconds: int = DEFAULTS.delay_seconds, finish: bool = False,
                          max_files_per_trigger: int | None = None, lines: bool = False) -> DataFrame:
     """The signal job, continuously, over feed messages landing in ``source``.
 
@@ -82,7 +84,7 @@ def stream_trade_signals(spark: SparkSession, source: str, work: str,
 
 def stream_moving_averages(spark: SparkSession, source: str, work: str,
                            target: str = DEFAULTS.target, symbols: Sequence[str] = DEFAULTS.symbols,
-                           finish: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                           finish: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Both legs' moving averages, each emitted once its window closes."""
     job = _windowed(LegsEmitter(target), work, Windowing(), symbols)
     _run(spark, source, FEED_DDL, job, work, finish, max_files_per_trigger)
@@ -90,7 +92,7 @@ def stream_moving_averages(spark: SparkSession, source: str, work: str,
                            "window_end timestamp, avg_price double")
 
 
-def stream_symbol_averages(spark: SparkSession, source: str, work: str, finish: bool = True,
+def stream_symbol_averages(spark: SparkSession, source: str, work: str, finish: bool = False,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Every symbol's sliding-window mean price, continuously."""
     rows = RowsEmitter("symbol_averages", lambda d: d.select(
@@ -101,7 +103,7 @@ def stream_symbol_averages(spark: SparkSession, source: str, work: str, finish:
                            "symbol string, trade_count bigint, avg_price double")
 
 
-def stream_price_summaries(spark: SparkSession, source: str, work: str, finish: bool = True,
+def stream_price_summaries(spark: SparkSession, source: str, work: str, finish: bool = False,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """30 s pane summaries per symbol, appended as panes close."""
     price_sum = F.when(F.col("xn") == F.col("n"), F.col("xs").cast("double")).otherwise(F.col("s"))
@@ -116,7 +118,7 @@ def stream_price_summaries(spark: SparkSession, source: str, work: str, finish:
 
 
 def stream_late_data(spark: SparkSession, source: str, work: str, target: str = DEFAULTS.target,
-                     symbols: Sequence[str] = DEFAULTS.symbols, finish: bool = True,
+                     symbols: Sequence[str] = DEFAULTS.symbols, finish: bool = False,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The target's mean and count per window, late trades left out of closed windows."""
     rows = RowsEmitter("target_windows", lambda d: d.where(F.col("symbol") == F.lit(target)).select(
@@ -133,7 +135,7 @@ class _NoRows(Emitter):
 
 
 def late_trades(spark: SparkSession, source: str, work: str,
-                symbols: Sequence[str] = DEFAULTS.symbols, finish: bool = True,
+                symbols: Sequence[str] = DEFAULTS.symbols, finish: bool = False,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Side output: trades the tolerated disorder leaves out of one or both windows."""
     emitter = DroppedEmitter(_NoRows(), ("msg_id", "symbol", "ts", "received_at"))
@@ -144,7 +146,7 @@ def late_trades(spark: SparkSession, source: str, work: str,
 
 
 def stream_watermark(spark: SparkSession, source: str, work: str,
-                     symbols: Sequence[str] = DEFAULTS.symbols, finish: bool = True,
+                     symbols: Sequence[str] = DEFAULTS.symbols, finish: bool = False,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Per window: trades it took and the message whose arrival closed it."""
     job = _windowed(WatermarkEmitter(), work, Windowing(), symbols)
@@ -154,7 +156,7 @@ def stream_watermark(spark: SparkSession, source: str, work: str,
 
 
 def stream_strategy_signals(spark: SparkSession, source: str, work: str, strategies: DataFrame,
-                            finish: bool = True,
+                            finish: bool = False,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Signals of every strategy, each with its own window, slide and tolerated disorder."""
     config = strategy_symbols(strategies).join(
@@ -176,7 +178,7 @@ def stream_strategy_signals(spark: SparkSession, source: str, work: str, strateg
 
 def stream_csv_signals(spark: SparkSession, source: str, work: str,
                        target: str = DEFAULTS.target, symbols: Sequence[str] = DEFAULTS.symbols,
-                       finish: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                       finish: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Signals from CSV trade lines landing in ``source``; bad lines go to a quarantine."""
     quarantine = f"{work}/quarantine"
 
@@ -214,7 +216,7 @@ def stream_previous_average(spark: SparkSession, source: str, work: str,
         f"{work}/output").drop("batch")
 
 
-def stream_window_join(spark: SparkSession, source: str, work: str, finish: bool = True,
+def stream_window_join(spark: SparkSession, source: str, work: str, finish: bool = False,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Target and peer series values paired within 30 s windows as they arrive."""
     job = WindowJoinStream(state_dir=f"{work}/state", output_dir=f"{work}/output")

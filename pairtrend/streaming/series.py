@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairtrend.operators.joins import broadcast_if_small, split_series_name
+from pairtrend.operators.joins import split_series_name
 from pairtrend.operators.previous import carry_previous
 from pairtrend.streaming.admission import BUCKET_WIDTH, running_max_before
 from pairtrend.streaming.windowed import read_batch, write_batch
@@ -39,7 +39,7 @@ class PreviousValueStream:
         # holds most of a batch.
         rows = carry_previous(rows, ["_v"], order=["value_id"], series=["leg"],
                               bucket=F.floor(F.col("value_id") / F.lit(BUCKET_WIDTH)).cast("long"))
-        rows = rows.join(broadcast_if_small(state), "leg", "left")
+        rows = rows.join(state, "leg", "left")
         prev = F.when(F.col("prev__v").isNotNull(), F.col("prev__v.a")).when(
             F.col("last").isNotNull(), F.col("last.a")).otherwise(F.lit(0.0))
         out = rows.select("value_id", "leg", "ts", "avg_price", prev.alias("prev_avg_price"))

@@ -163,6 +163,7 @@ class WindowedStream:
         trades = self.prepare(batch_df, batch_id) if self.prepare else batch_df
         previous = str(batch_id - 1) if batch_id > 0 else None
         batch = str(batch_id)
+        self._check_state(spark, previous)
         w = self.windowing
         keys = w.keys
         if not w.partition:
@@ -208,8 +209,14 @@ class WindowedStream:
         finally:
             rows.unpersist()
             trades.unpersist()
+        self.write_state(spark.createDataFrame([(batch_id,)], "done bigint"), "done", batch)
         self._drop_old_state(spark, batch_id)
 
+    def _check_state(self, spark: SparkSession, batch: str | None) -> None:
+        """Fails if the state that ``batch`` left is gone; it must not count as empty."""
+        if batch is not None and not read_batch(spark, f"{self.state_dir}/done", batch, "done bigint").head(1):
+            raise RuntimeError(f"the state of micro-batch {batch} is missing below {self.state_dir}")
+
     def _drop_old_state(self, spark: SparkSession, batch_id: int) -> None:
         """Remove this run's own state snapshots older than the retained batches."""
         oldest_kept = batch_id - self.retain_batches + 1
@@ -226,11 +233,17 @@ class WindowedStream:
 
     # -- end of input -----------------------------------------------------------------
 
+    def is_finished(self, spark: SparkSession) -> bool:
+        """Whether an earlier run closed all windows."""
+        return bool(read_batch(spark, f"{self.state_dir}/finished", "final", "last string").head(1))
+
     def close_all(self, spark: SparkSession, last_batch_id: int | None) -> None:
-        """Emit every open window: the input is complete."""
+        """Emit every open window: the input is complete, and the stream cannot go on."""
         previous = None if last_batch_id is None else str(last_batch_id)
+        self._check_state(spark, previous)
         opened = self.read_state(spark, "open", previous, self.open_ddl())
         self.emitter.emit(self, opened, "final", previous)
+        write_batch(spark.createDataFrame([(str(previous),)], "last string"), f"{self.state_dir}/finished", "final")
 
 
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from pairtrend.streaming import jobs as streams
+from pairtrend.streaming.windowed import Windowing, WindowedStream
 
 T0 = dt.datetime(2024, 1, 1)
 FEED_DDL = "msg_id bigint, received_at timestamp, value string"
@@ -72,7 +73,7 @@ def test_late_trades_left_out_of_closed_windows_only(spark, scratch_dir, per_fil
                [("AAPL", 50.0, 45), ("AAPL", 60.0, 15)]]
     for b in batches:
         feed.land(b)
-    out = streams.stream_late_data(spark, feed.folder, os.path.join(scratch_dir, "job"),
+    out = streams.stream_late_data(spark, feed.folder, os.path.join(scratch_dir, "job"), finish=True,
                                    max_files_per_trigger=per_file)
     got = sorted(((r.window_end - T0).total_seconds(), r.avg_price, r.trade_count)
                  for r in out.collect())
@@ -80,7 +81,7 @@ def test_late_trades_left_out_of_closed_windows_only(spark, scratch_dir, per_fil
     if per_file == 1:
         kept = sorted(os.listdir(os.path.join(scratch_dir, "job", "state", "open")))
         assert [k for k in kept if k.startswith("batch=")] == ["batch=2", "batch=3"]
-    late = streams.late_trades(spark, feed.folder, os.path.join(scratch_dir, "late"),
+    late = streams.late_trades(spark, feed.folder, os.path.join(scratch_dir, "late"), finish=True,
                                max_files_per_trigger=per_file)
     assert sorted((r.msg_id, r.dropped) for r in late.collect()) == [(4, 1), (5, 2)]
 
@@ -89,7 +90,7 @@ def test_watermark_reports_closing_message(spark, scratch_dir):
     feed = Feed(spark, os.path.join(scratch_dir, "landing"))
     feed.land([("AAPL", 1.0, 10), ("AAPL", 1.0, 34), ("AAPL", 1.0, 35)])
     feed.land([("AAPL", 1.0, 200)])
-    out = streams.stream_watermark(spark, feed.folder, os.path.join(scratch_dir, "job"),
+    out = streams.stream_watermark(spark, feed.folder, os.path.join(scratch_dir, "job"), finish=True,
                                    max_files_per_trigger=1)
     got = {(r.window_end - T0).total_seconds(): (r.accepted_count, r.closed_by) for r in out.collect()}
     assert got[30] == (1, 2)        # closed by the trade at 35 s (msg 2), not the one at 34 s
@@ -108,8 +109,8 @@ def test_result_does_not_depend_on_batches(spark, scratch_dir):
     many = Feed(spark, os.path.join(scratch_dir, "many"))
     for i in range(0, 300, 37):
         many.land(trades[i:i + 37])
-    a = streams.stream_trade_signals(spark, one.folder, os.path.join(scratch_dir, "a"))
-    b = streams.stream_trade_signals(spark, many.folder, os.path.join(scratch_dir, "b"),
+    a = streams.stream_trade_signals(spark, one.folder, os.path.join(scratch_dir, "a"), finish=True)
+    b = streams.stream_trade_signals(spark, many.folder, os.path.join(scratch_dir, "b"), finish=True,
                                      max_files_per_trigger=1)
     assert signal_rows(a) == signal_rows(b)
     assert len(signal_rows(a)) > 10
@@ -127,3 +128,17 @@ def test_previous_value_stream_survives_restart(spark, scratch_dir):
     out = streams.stream_previous_average(spark, folder, work)
     assert {r.value_id: r.prev_avg_price for r in out.collect()} == {
         1: 0.0, 2: 0.0, 3: 1.0, 4: None, 5: 2.0}
+
+
+def test_finished_streams_and_lost_state_are_refused(spark, scratch_dir):
+    feed = Feed(spark, os.path.join(scratch_dir, "landing"))
+    feed.land(GOLDEN[:5])
+    work = os.path.join(scratch_dir, "job")
+    found = signal_rows(streams.stream_trade_signals(spark, feed.folder, work, finish=True))
+    feed.land(GOLDEN[5:])
+    with pytest.raises(RuntimeError, match="finished"):
+        streams.stream_trade_signals(spark, feed.folder, work)
+    assert len(found) == len(set(map(str, found)))
+    job = WindowedStream(Windowing(), None, os.path.join(scratch_dir, "lost"), os.path.join(scratch_dir, "out"))
+    with pytest.raises(RuntimeError, match="missing"):
+        job.process(spark.createDataFrame([], "msg_id long, symbol string, price double, ts timestamp"), 3)
