@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 
 import numpy as np
@@ -40,7 +41,8 @@ class TokenEncoder:
         if self.by_word:
             self.letters = self._letters()
             by_letter = [b"".join(map(self._word, text.split())) for text in _SAMPLES]
-            if by_letter != [array("I", ids).tobytes() for ids in whole]:
+            if (by_letter != [array("I", ids).tobytes() for ids in whole]
+                    or not self.letters.keys() >= set(map(ord, string.ascii_letters))):
                 self.letters = {}
             self.known = {}
 
@@ -61,7 +63,8 @@ class TokenEncoder:
         """The ids of one word as native unsigned 32-bit numbers."""
         if (ids := self.known.get(word)) is not None:
             return ids
-        if (letters := word.translate(self.letters)) and self.letters.keys() >= set(map(ord, word)):
+        if self.letters and word.isalpha() and (word.isascii() or self.letters.keys() >= set(map(ord, word))):
+            letters = word.translate(self.letters)
             ids = array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
         elif self.letters and (parts := _LETTERS_MARKS.fullmatch(word)):
             ids = self._word(parts[1]) + self._word(parts[2])
