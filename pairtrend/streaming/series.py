@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pairtrend.operators.joins import split_series_name
 from pairtrend.operators.previous import carry_previous
 from pairtrend.streaming.admission import BUCKET_WIDTH, running_max_before
-from pairtrend.streaming.windowed import read_batch, write_batch
+from pairtrend.streaming.snapshots import Snapshots, write_batch
 
 LEG_VALUES_DDL = "value_id bigint, leg string, ts timestamp, avg_price double"
 
@@ -28,11 +28,15 @@ class PreviousValueStream:
     state_dir: str
     output_dir: str
 
+    def __post_init__(self) -> None:
+        self.state = Snapshots(self.state_dir)
+
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        prev_batch = batch_id - 1
+        previous = str(batch_id - 1) if batch_id > 0 else None
+        self.state.check(spark, previous)
         state_ddl = "leg string, last struct<value_id: bigint, a: double>"
-        state = read_batch(spark, self.state_dir, str(prev_batch) if batch_id > 0 else None, state_ddl)
+        state = self.state.read(spark, "last", previous, state_ddl)
         rows = batch_df.select("value_id", "leg", "ts", "avg_price").withColumn(
             "_v", F.struct(F.col("avg_price").alias("a")))
         # Arrival buckets bound the rows one task orders, even for a series that
@@ -48,7 +52,8 @@ class PreviousValueStream:
             F.max(F.struct("value_id", F.col("avg_price").alias("a"))).alias("new"))
         merged = state.join(latest, "leg", "full").select(
             "leg", F.coalesce("new", "last").alias("last"))
-        write_batch(merged, self.state_dir, str(batch_id))
+        self.state.write(merged, "last", str(batch_id))
+        self.state.complete(spark, batch_id)
 
 
 @dataclass
@@ -68,14 +73,15 @@ class WindowJoinStream:
 
     OPEN_DDL = "strategy string, leg_name string, k bigint, value_id bigint, avg_price double"
 
-    def _read(self, spark: SparkSession, kind: str, batch: int | None, ddl: str) -> DataFrame:
-        return read_batch(spark, f"{self.state_dir}/{kind}",
-                          None if batch is None or batch < 0 else str(batch), ddl)
+    def __post_init__(self) -> None:
+        self.state = Snapshots(self.state_dir)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
+        previous, batch = str(batch_id - 1) if batch_id > 0 else None, str(batch_id)
+        self.state.check(spark, previous)
         w_us = self.window_seconds * 1_000_000
-        clock = self._read(spark, "clock", batch_id - 1, "clock bigint").first()
+        clock = self.state.read(spark, "clock", previous, "clock bigint").first()
         clock0 = clock["clock"] if clock else None
         rows = batch_df.withColumns({"_us": F.unix_micros("ts"), "_p": F.lit(0)})
         rows = running_max_before(rows.withColumn("_c0", F.lit(clock0).cast("bigint")), "value_id",
@@ -86,18 +92,17 @@ class WindowJoinStream:
             F.col("_before").isNull() | (close_at > F.col("_before")))
         kept = kept.where(F.col("leg_name").isin("target", "peer")).select(
             "strategy", "leg_name", k.alias("k"), "value_id", "avg_price")
-        opened = self._read(spark, "open", batch_id - 1, self.OPEN_DDL).unionByName(kept)
+        opened = self.state.read(spark, "open", previous, self.OPEN_DDL).unionByName(kept)
         max_ts = rows.agg(F.max("_us")).first()[0]
         seen = [x for x in (clock0, max_ts) if x is not None]
         new_clock = max(seen) if seen else None
-        write_batch(spark.createDataFrame([(new_clock,)], "clock bigint"), f"{self.state_dir}/clock",
-                    str(batch_id))
+        self.state.write(spark.createDataFrame([(new_clock,)], "clock bigint"), "clock", batch)
         is_closed = F.lit(new_clock is not None) & (
             (F.col("k") + 1) * w_us + self.delay_seconds * 1_000_000 <= F.lit(new_clock))
         judged = opened.withColumn("_closed", is_closed)
-        write_batch(judged.where(~F.col("_closed")).drop("_closed"), f"{self.state_dir}/open",
-                    str(batch_id))
-        self._emit(judged.where(F.col("_closed")).drop("_closed"), str(batch_id))
+        self.state.write(judged.where(~F.col("_closed")).drop("_closed"), "open", batch)
+        self._emit(judged.where(F.col("_closed")).drop("_closed"), batch)
+        self.state.complete(spark, batch_id)
 
     def _emit(self, closed: DataFrame, batch: str) -> None:
         w = self.window_seconds
@@ -114,4 +119,7 @@ class WindowJoinStream:
         write_batch(pairs, self.output_dir, batch)
 
     def close_all(self, spark: SparkSession, last_batch_id: int | None) -> None:
-        self._emit(self._read(spark, "open", last_batch_id, self.OPEN_DDL), "final")
+        previous = None if last_batch_id is None else str(last_batch_id)
+        self.state.check(spark, previous)
+        self._emit(self.state.read(spark, "open", previous, self.OPEN_DDL), "final")
+        self.state.finish(spark, previous)

@@ -31,14 +31,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-from pyspark.sql.types import StructType
 
 from pairtrend.functions.exact import merge_summary, price_summary
 from pairtrend.operators.aggregates import latest_trade
-from pairtrend.sources.writes import replace_partitions
 from pairtrend.streaming.admission import (
     running_max_before, window_close_micros, window_indexes_of_instant)
+from pairtrend.streaming.snapshots import Snapshots, write_batch
 
 SHAPE = ("window_seconds", "slide_seconds", "delay_seconds")
 SUMMARY_DDL = ("n bigint, s double, xs decimal(38,10), xn bigint, "
@@ -74,27 +72,6 @@ class Windowing:
                 for name, v in values.items()}
 
 
-def read_batch(spark: SparkSession, folder: str, batch: str | None,
-               ddl: str | StructType) -> DataFrame:
-    """Rows one micro-batch wrote to ``folder``; a batch that wrote none reads as empty."""
-    if batch is None:
-        return spark.createDataFrame([], ddl)
-    try:
-        return spark.read.schema(ddl).parquet(f"{folder}/batch={batch}")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], ddl)
-
-
-def write_batch(df: DataFrame, folder: str, batch: str) -> None:
-    """Write one micro-batch's rows as partition ``batch=<id>`` of ``folder``.
-
-    A micro-batch that Spark runs again replaces its own partition only.
-    """
-    replace_partitions(df.withColumn("batch", F.lit(batch)), folder, ["batch"])
-
-
 class Emitter:
     """Turns closed window summaries into output rows; may keep state of its own."""
 
@@ -122,17 +99,13 @@ class WindowedStream:
     retain_batches: int = 2
 
     def __post_init__(self) -> None:
-        self._written: list[str] = []     # state folders written by this run, oldest first
-
-    # -- state folders ------------------------------------------------------------
+        self.state = Snapshots(self.state_dir, self.retain_batches)
 
     def read_state(self, spark: SparkSession, kind: str, batch: str | None, ddl: str) -> DataFrame:
-        return read_batch(spark, f"{self.state_dir}/{kind}", batch, ddl)
+        return self.state.read(spark, kind, batch, ddl)
 
     def write_state(self, df: DataFrame, kind: str, batch: str) -> DataFrame:
-        write_batch(df, f"{self.state_dir}/{kind}", batch)
-        self._written.append(f"{self.state_dir}/{kind}/batch={batch}")
-        return read_batch(df.sparkSession, f"{self.state_dir}/{kind}", batch, df.schema)
+        return self.state.write(df, kind, batch)
 
     def write_output(self, df: DataFrame, kind: str, batch: str) -> None:
         write_batch(df, f"{self.output_dir}/{kind}", batch)
@@ -163,7 +136,7 @@ class WindowedStream:
         trades = self.prepare(batch_df, batch_id) if self.prepare else batch_df
         previous = str(batch_id - 1) if batch_id > 0 else None
         batch = str(batch_id)
-        self._check_state(spark, previous)
+        self.state.check(spark, previous)
         w = self.windowing
         keys = w.keys
         if not w.partition:
@@ -209,41 +182,17 @@ class WindowedStream:
         finally:
             rows.unpersist()
             trades.unpersist()
-        self.write_state(spark.createDataFrame([(batch_id,)], "done bigint"), "done", batch)
-        self._drop_old_state(spark, batch_id)
-
-    def _check_state(self, spark: SparkSession, batch: str | None) -> None:
-        """Fails if the state that ``batch`` left is gone; it must not count as empty."""
-        if batch is not None and not read_batch(spark, f"{self.state_dir}/done", batch, "done bigint").head(1):
-            raise RuntimeError(f"the state of micro-batch {batch} is missing below {self.state_dir}")
-
-    def _drop_old_state(self, spark: SparkSession, batch_id: int) -> None:
-        """Remove this run's own state snapshots older than the retained batches."""
-        oldest_kept = batch_id - self.retain_batches + 1
-        stale = [p for p in self._written
-                 if p.rsplit("batch=", 1)[1].isdigit() and int(p.rsplit("batch=", 1)[1]) < oldest_kept]
-        if not stale:
-            return
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for folder in stale:
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(conf).delete(path, True)
-            self._written.remove(folder)
+        self.state.complete(spark, batch_id)
 
     # -- end of input -----------------------------------------------------------------
 
-    def is_finished(self, spark: SparkSession) -> bool:
-        """Whether an earlier run closed all windows."""
-        return bool(read_batch(spark, f"{self.state_dir}/finished", "final", "last string").head(1))
-
     def close_all(self, spark: SparkSession, last_batch_id: int | None) -> None:
         """Emit every open window: the input is complete, and the stream cannot go on."""
         previous = None if last_batch_id is None else str(last_batch_id)
-        self._check_state(spark, previous)
+        self.state.check(spark, previous)
         opened = self.read_state(spark, "open", previous, self.open_ddl())
         self.emitter.emit(self, opened, "final", previous)
-        write_batch(spark.createDataFrame([(str(previous),)], "last string"), f"{self.state_dir}/finished", "final")
+        self.state.finish(spark, previous)
 
 
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
@@ -258,13 +207,15 @@ def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
     return max(ids) if ids else None
 
 
-def run_until_caught_up(stream: DataFrame, job: WindowedStream | Callable, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> int | None:
+def run_stream(stream: DataFrame, job: Callable[[DataFrame, int], None], checkpoint: str,
+               every: str | None = None) -> int | None:
     """Process everything the source holds now, then stop.
 
-    Returns the id of the last committed micro-batch (of this or earlier runs).
+    With ``every`` (such as "30 seconds") the stream goes on, starting a micro-batch
+    at that interval, until its query is stopped.  Returns the id of the last
+    committed micro-batch (of this or earlier runs).
     """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer.trigger(**trigger).start().awaitTermination()
     return last_committed_batch(stream.sparkSession, checkpoint)
