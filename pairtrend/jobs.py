@@ -16,7 +16,7 @@ from pairtrend.config import DEFAULTS, job_folder
 from pairtrend.functions import timefns
 from pairtrend.operators import aggregates, filters, joins, previous, trades as trade_ops, windows
 from pairtrend.plans import signals as signal_plans
-from pairtrend.plans import approx, incremental, ingest, legs, review, sinks, strategies, summaries
+from pairtrend.plans import approx, incremental, ingest, legs, review, selection, sinks, strategies, summaries
 from pairtrend.sources import csv_lines, feed, tables
 
 
@@ -323,3 +323,13 @@ def leg_divergence(spark: SparkSession, root: str) -> DataFrame:
 def feed_symbol_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The longest silence of every symbol in each day's session."""
     return review.feed_symbol_gaps(tables.feed_messages(spark, root))
+
+
+def peer_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely every symbol follows each configured target."""
+    return selection.peer_correlations(tables.trade_history(spark, root), tables.strategies(spark, root))
+
+
+def strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What each configured strategy would have earned on the stored trades."""
+    return selection.strategy_backtest(tables.trade_history(spark, root), tables.strategies(spark, root))

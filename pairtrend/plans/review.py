@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairtrend.config import DEFAULTS
 from pairtrend.functions.exact import greater
 from pairtrend.functions.timefns import utc_day
-from pairtrend.plans.signals import leg_windows, signals_from_legs
+from pairtrend.plans.signals import leg_windows, signals_from_legs, trade_signals
 from pairtrend.sources import feed
 
 
@@ -56,6 +56,18 @@ def leg_divergence(signals: DataFrame, span_seconds: int = 3600) -> DataFrame:
         "window_start", "window_end", "signal", "divergence", "z_score")
 
 
+def signal_revisions(live: DataFrame, trades: DataFrame, **params) -> DataFrame:
+    """Windows whose signal changes once trades that came too late are counted.
+
+    ``live`` has the signals that a stream published, ``trades`` all trades it was
+    sent.  ``live_signal`` is null where the stream had no signal for the window.
+    """
+    full = trade_signals(trades, **params).select("window_start", "window_end", F.col("signal").alias("full_signal"))
+    return (full.join(live.select("window_end", F.col("signal").alias("live_signal")), "window_end", "left")
+            .where(~F.col("full_signal").eqNullSafe(F.col("live_signal")))
+            .select("window_start", "window_end", "live_signal", "full_signal"))
+
+
 def _gap(start: Column, end: Column) -> Column:
     """Orders gaps by length, the earliest of equal ones last."""
     return F.struct((end - start).alias("length"), (-start).alias("from"))

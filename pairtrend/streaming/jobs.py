@@ -10,7 +10,7 @@ while more input may land, and call the job again later with the same
 keeps running, a micro-batch at that interval, and returns once its query is stopped.
 
 ``source`` is a folder of Parquet files or an open streaming DataFrame with the same
-columns.  Text files, CSV lines or one JSON message a line, come from
+columns, such as ``read_folder_stream(..., format="json")``.  Text files, CSV lines or one JSON message a line, come from
 ``read_lines(spark.readStream, folder)`` of ``pairtrend.sources.text_files``; the
 jobs then number the lines in the order in which their files were changed.
 """
@@ -42,12 +42,12 @@ TRADE_DDL = ("msg_id bigint, received_at timestamp, symbol string, trade_id bigi
 
 
 def read_folder_stream(spark: SparkSession, folder: str, ddl: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over Parquet files landing in ``folder``."""
+                       max_files_per_trigger: int | None = None, format: str = "parquet") -> DataFrame:
+    """A file stream over files landing in ``folder``: Parquet, or ``json`` with an object a line."""
     reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.format(format).load(folder)
 
 
 def _feed_trades(symbols: Sequence[str] | None):
