@@ -62,10 +62,12 @@ def _cell(digest: bytes) -> int:
 
 
 def equal_texts(documents: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
-    """The index: a row per document with its class of equal texts.
+    """The index: entries of documents with equal texts.
 
-    Returns ``doc_id``, ``chars`` (code points of the text), ``digest`` (SHA-256
-    of the normalised text) and ``chain``; equal texts agree in the last two.
+    Returns ``doc_ids``, ``chars`` (code points of each one's text), ``digest``
+    (SHA-256 of the normalised text) and ``chain``; equal texts agree in the last
+    two.  A text has an entry for every batch that holds it, so however many
+    documents share a text, it has few entries.
     Null texts are empty, and empty texts equal one another.  Rows without an id
     are left out; rows that repeat an id stay separate.
     """
@@ -117,10 +119,7 @@ def equal_texts(documents: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame
 
     index = (texts.mapInArrow(entries, f"bucket int, digest binary, data binary, {_MEMBERS}")
              .repartition(max(directory) + 1, "bucket").sortWithinPartitions("bucket", "digest")
-             .mapInArrow(chain, f"digest binary, chain int, {_MEMBERS}")
-             .select("digest", "chain", F.explode(F.arrays_zip("doc_ids", "chars")).alias("member"))
-             .select("member.doc_ids", "member.chars", "digest", "chain")
-             .withColumnRenamed("doc_ids", "doc_id"))
+             .mapInArrow(chain, f"digest binary, chain int, {_MEMBERS}"))
     return stored(index, "text-index")
 
 
@@ -132,9 +131,10 @@ def exact_copies(documents: DataFrame) -> DataFrame:
     ``text_sha256`` of the normalised text in lower-case hexadecimal.
     """
     index = equal_texts(documents)
-    best = F.max(F.struct("chars", (-F.col("doc_id")).alias("id"))).alias("best")
-    classes = index.groupBy("digest", "chain").agg(best, F.count("*").alias("group_size"))
+    members = F.zip_with("chars", "doc_ids", lambda chars, doc_id: F.struct(chars.alias("chars"), (-doc_id).alias("id")))
+    classes = index.groupBy("digest", "chain").agg(
+        F.max(F.array_max(members)).alias("best"), F.sum(F.size("doc_ids")).alias("group_size"))
     return (index.join(classes, ["digest", "chain"])
-            .withColumn("keep_id", -F.col("best.id"))
+            .select(F.explode("doc_ids").alias("doc_id"), (-F.col("best.id")).alias("keep_id"), "group_size", "digest")
             .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
