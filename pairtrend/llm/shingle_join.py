@@ -3,7 +3,8 @@
 The join works on sets of distinct hashes of ``width`` consecutive words.
 
 1. A set can only be linked if enough of its n-grams occur in another set.  The
-   smallest hashes of each set, about a third, already rule out most sets.
+   n-grams whose hash is below one limit for all sets, about a third, already rule
+   out most sets: one that is found in no other sample is in no other set.
 2. The others are ordered by how many sets hold each n-gram, the rarest first.
    Linked sets share an n-gram among the first of each, so sets that meet there,
    directly or through others, form a region; no link leaves a region.
@@ -30,7 +31,7 @@ from pairtrend.llm.components import components
 from pairtrend.llm.storage import broadcast_up_to, id_and_text, stored
 from pairtrend.llm.words import hashes, mixed, sequence_hashes, slices, split_words
 
-_SAMPLED = 0.35
+_SAMPLED = np.uint64(int(0.35 * 2**64))
 _BLOCK_ITEMS = 2_000_000
 
 
@@ -161,19 +162,19 @@ def shingle_sets(documents: DataFrame, width: int = 5) -> DataFrame:
 
 
 def _alone(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Sets (``low``) and how many of their smallest hashes no other set holds."""
-    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets (``low``) and how many of their hashes below the limit no other set holds."""
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             different = {}
             for items in _sets(batch.column("text"), width):
                 if len(items):
-                    different[_fingerprint(items)[1]] = items[:int(_SAMPLED * len(items)) + 1]
+                    different[_fingerprint(items)[1]] = items[:np.searchsorted(items, _SAMPLED)]
             parts = list(different.values())
             lows = np.repeat(np.array(list(different), np.int64), [len(part) for part in parts])
             items = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(items), pa.array(lows)], ["item", "low"])
 
-    return (id_and_text(documents).mapInArrow(smallest, "item long, low long")
+    return (id_and_text(documents).mapInArrow(sampled, "item long, low long")
             .groupBy("item").agg(F.min("low").alias("low"), F.max("low").alias("other")).where("low = other")
             .groupBy("low").agg(F.count("*").alias("alone")))
 

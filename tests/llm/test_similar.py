@@ -41,6 +41,21 @@ def test_linked_documents_agree_with_comparing_all_pairs(spark):
     assert shingle_join.linked_documents(frame(spark, [])).count() == 0
 
 
+def test_short_documents_just_similar_enough_are_linked(spark):
+    data, want = [], {}
+    for a in range(1, 21):
+        for b in range(a, 21):
+            needed = -(-75 * (a + b) // 175)
+            for common in {min(needed, a), needed - 1} - {0} if needed <= a else {a}:
+                for _ in range(3):
+                    first = len(data)
+                    words = [f"w{first}.{i}" for i in range(a + b - common + 4)]
+                    data += [(first, " ".join(words[:a + 4])), (first + 1, " ".join(words[a - common:]))]
+                    want |= {first: first, first + 1: first if common >= needed else first + 1}
+    documents = spark.createDataFrame(data, "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in shingle_join.linked_documents(documents).collect()} == want
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=1, max_size=14), st.booleans())
 def test_region_links_join_exactly_the_linked_sets(sets, two_sides):
