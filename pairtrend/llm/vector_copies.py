@@ -24,7 +24,6 @@ from pairtrend.llm.components import components
 from pairtrend.llm.storage import stored
 
 _TASK_VECTORS = 4096
-_SHARED = 256
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -149,11 +148,20 @@ def near_copies(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     cells = classes.join(plan, "label").mapInArrow(place, "label string, item long, round int, cell long")
     cells = stored(cells, "vector-cells")
-    parts = (cells.groupBy("label", "round", "cell").agg(F.ceil(F.count("*") / (2 * _TASK_VECTORS)).cast("int").alias("parts")))
-    mixed = F.xxhash64("item", "round")
-    # A cell of many close vectors is cut into parts that have some vectors in common.
-    chosen = F.when(F.pmod(F.floor(mixed / 4096), F.greatest(F.lit(1), F.col("parts") * 2 * _TASK_VECTORS / _SHARED).cast("long")) == 0,
-                    F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(mixed, F.col("parts")).cast("int")))
+    # A large cell is cut into blocks, and each task takes two of them.
+    size = F.count("*")
+    blocks = F.when(size <= 2 * _TASK_VECTORS, 1).otherwise(F.ceil(size / _TASK_VECTORS)).cast("int").alias("blocks")
+    tasks = F.greatest(F.lit(1), F.col("blocks").cast("long") * (F.col("blocks") - 1) / 2)
+    # Planes hardly divide vectors of similar directions: such a label is searched once as a whole.
+    whole = (classes.groupBy("label").agg(blocks).select("label", tasks.alias("once"))
+             .join(cells.groupBy("label", "round", "cell").agg(blocks).groupBy("label").agg(F.sum(tasks).alias("often")), "label")
+             .select("label", (F.col("once") <= F.col("often")).alias("whole")))
+    cells = (cells.join(whole, "label").where("round = 0 OR NOT whole")
+             .withColumn("cell", F.when(F.col("whole"), 0).otherwise(F.col("cell"))))
+    block = F.pmod(F.xxhash64("item", "round"), F.col("blocks")).cast("int")
+    parts = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))).otherwise(
+        F.transform(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block),
+                    lambda other: F.struct(F.least(block, other).alias("a"), F.greatest(block, other).alias("b"))))
 
     def search(table: pa.Table) -> pa.Table:
         items = table.column("item").to_numpy()
@@ -162,7 +170,8 @@ def near_copies(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         return pa.table({"a": pa.array(items[found[:, 0]]), "b": pa.array(items[found[:, 1]])})
 
     keys = ["label", "round", "cell", "part"]
-    links = (cells.join(parts, ["label", "round", "cell"]).withColumn("part", F.explode(chosen))
+    links = (cells.join(cells.groupBy("label", "round", "cell").agg(blocks), ["label", "round", "cell"])
+             .withColumn("part", F.explode(parts))
              .join(classes.select("item", "embedding"), "item").select(*keys, "item", "embedding")
              .repartition(*keys).groupBy(*keys).applyInArrow(search, "a long, b long"))
     groups = stored(components(links), "vector-groups")

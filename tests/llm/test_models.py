@@ -85,3 +85,17 @@ def test_vector_groups_agree_with_all_cosines(spark):
     assert found[5006].component_id == found[5007].component_id == 5006 and found[5007].n_links == 1
     assert all(found[i].n_links == 0 and found[i].kept for i in (*range(5000, 5006), 6000))
     assert vector_copies.near_copies(table.limit(0)).count() == 0
+
+
+def test_single_links_among_vectors_of_similar_directions_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_copies, "_TASK_VECTORS", 128)
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((1000, 32)) + 1.5
+    other = vectors + 0.5 * rng.standard_normal(vectors.shape)
+    units = np.concatenate([vectors, other])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    group = grouped(np.argwhere(np.triu(units @ units.T >= 0.93, 1)).tolist(), range(len(units)))
+    assert 500 < len(set(group.values())) < 1500
+    table = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(units)],
+                                  "vec_id long, embedding array<double>, label int")
+    assert {row.vec_id: row.component_id for row in vector_copies.near_copies(table).collect()} == group
