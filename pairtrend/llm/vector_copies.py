@@ -4,8 +4,9 @@ Equal vectors are taken together first.  Vectors of one label that fall on the
 same side of random planes meet in a task, several times over, so that close ones
 hardly ever miss each other.  There each vector starts with the neighbours it
 shares a small cell with, and then keeps looking among its neighbours' neighbours.
-Lists that are full of close vectors are enlarged, and a few vectors are compared
-with all others to see whether enough was found; if not, the search goes on.
+Vectors whose list is full of close ones are compared with all others.
+A few vectors are also compared with all others to see whether enough was found; if
+not, the search goes on with longer lists.
 
 Links at the threshold form groups.  The number of links of each vector is then
 counted exactly within its group, in blocks, so no list limits it.
@@ -50,6 +51,22 @@ def _better(units: np.ndarray, near: np.ndarray, others: np.ndarray, size: int)
     return out
 
 
+def _all_links(units: np.ndarray, chosen: np.ndarray, cosine: float) -> np.ndarray:
+    """Pairs that join the chosen vectors with every vector close to them."""
+    group, pairs = np.arange(len(units)), [np.zeros((0, 2), np.int64)]
+    for start in range(0, len(chosen), 256):
+        rows = chosen[start:start + 256]
+        for i, close in zip(rows.tolist(), units[rows] @ units.T >= cosine):
+            others = np.flatnonzero(close & (group != group[i]))
+            if len(others):
+                apart, first = np.unique(group[others], return_index=True)
+                pairs.append(np.column_stack([np.full(len(first), i), others[first]]))
+                joined = np.zeros(len(units), bool)
+                joined[apart] = True
+                group[joined[group]] = group[i]
+    return np.concatenate(pairs)
+
+
 def close_pairs(units: np.ndarray, cosine: float, seed: int = 1) -> np.ndarray:
     """Pairs of unit vectors with at least the given cosine, enough to join groups."""
     count, search = len(units), units.astype(np.float32)
@@ -86,8 +103,8 @@ def close_pairs(units: np.ndarray, cosine: float, seed: int = 1) -> np.ndarray:
         full = close.all(axis=1)
         found = np.array([np.isin(np.flatnonzero(row), near[i]).mean() if row.any() and not full[i] else 1.0
                           for i, row in zip(audited, truth)])
-        if found.mean() >= 0.98 and (not full.any() or size >= 48):
-            return pairs[close.ravel()]
+        if found.mean() >= 0.98:
+            return np.concatenate([pairs[(close & ~full[:, None]).ravel()], _all_links(units, np.flatnonzero(full), cosine)])
         if size < 48:
             near, size = np.concatenate([near, rng.integers(0, count, (count, size))], axis=1), 2 * size
 

@@ -99,3 +99,15 @@ def test_single_links_among_vectors_of_similar_directions_are_found(spark, monke
     table = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(units)],
                                   "vec_id long, embedding array<double>, label int")
     assert {row.vec_id: row.component_id for row in vector_copies.near_copies(table).collect()} == group
+
+
+def test_dense_groups_that_touch_in_one_pair_are_joined():
+    rng = np.random.default_rng(8)
+    angle = np.repeat([0.0, 0.45], 400) + rng.uniform(-0.02, 0.02, 800)
+    angle[[0, 400]] = 0.05, 0.40
+    units = np.column_stack([np.cos(angle), np.sin(angle), 0.01 * rng.standard_normal((800, 6))])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    cosine = float(units[0] @ units[400]) - 1e-9
+    across = units[:400] @ units[400:].T >= cosine
+    assert across.sum() == 1
+    assert len(vector_copies._forest(vector_copies.close_pairs(units, cosine), 800)) == 799
