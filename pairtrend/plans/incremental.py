@@ -8,7 +8,9 @@ Tables below one folder:
 * ``legs``    -- both legs of every window a run produced, partitioned by
                  the day of the window's last instant: later runs take each
                  leg's latest earlier value from here, however old;
-* ``signals`` -- the signal table, partitioned like ``legs``.
+* ``signals`` -- the signal table, partitioned like ``legs``;
+* ``runs``    -- whether the run of each ``day`` was finished, written before
+                 and after the others: a run that broke off is done again.
 
 A run for day D writes pane partition D, and the legs and signals of every
 window holding a pane of day D: those ending on day D (final) and those
@@ -37,12 +39,18 @@ from pairtrend.sources.writes import read_covered, replace_covered
 LEG = "struct<d: double, x: decimal(38,20)>"
 PANES_DDL = "symbol string, pane bigint, n bigint, s double, xs decimal(38,10), xn bigint, day date"
 LEGS_DDL = f"k bigint, target {LEG}, peer {LEG}, day date"
+RUNS_DDL = "finished boolean, day date"
 
 
 def _write(df: DataFrame, path: str, *days: dt.date) -> None:
     replace_covered(df, path, df.sparkSession.createDataFrame([(day,) for day in days], "day date"))
 
 
+def _mark(spark: SparkSession, folder: str, finished: bool, *days: dt.date) -> None:
+    if days:
+        _write(spark.createDataFrame([(finished, day) for day in days], RUNS_DDL), f"{folder}/runs", *days)
+
+
 def trade_days(trades: DataFrame, symbols: Sequence[str] = DEFAULTS.symbols) -> list[dt.date]:
     """UTC dates holding valid subscribed trades, in order (one row per day)."""
     days = valid_subscribed(trades, symbols).select(utc_day(F.col("ts")).alias("day")).distinct()
@@ -55,6 +63,7 @@ def run_day(trades: DataFrame, day: dt.date, folder: str, target: str = DEFAULTS
             slide_seconds: int = DEFAULTS.slide_seconds) -> None:
     """One run: the trades of ``day`` plus what earlier runs saved."""
     spark = trades.sparkSession
+    _mark(spark, folder, False, day)
     g = pane_seconds(window_seconds, slide_seconds)
     day_lit = F.lit(day).cast("date")
     day_start = (day - dt.date(1970, 1, 1)).days * 86_400
@@ -94,6 +103,7 @@ def run_day(trades: DataFrame, day: dt.date, folder: str, target: str = DEFAULTS
     _write(legs.select("k", "target", "peer", "day"), f"{folder}/legs", *touched)
     bounded = with_prev.select("*", *window_bounds(F.col("k"), window_seconds, slide_seconds))
     _write(signals_from_legs(bounded, keys=["day"]), f"{folder}/signals", *touched)
+    _mark(spark, folder, True, day)
 
 
 def read_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,9 +118,12 @@ def incremental_trade_signals(trades: DataFrame, folder: str, again: bool = Fals
 
     With ``again`` every day runs, also those that an earlier call has done.
     """
-    done = set() if again else {row.day for row in read_covered(
-        trades.sparkSession, f"{folder}/panes", PANES_DDL).select("day").distinct().collect()}
-    for day in trade_days(trades, params.get("symbols", DEFAULTS.symbols)):
+    spark = trades.sparkSession
+    days = trade_days(trades, params.get("symbols", DEFAULTS.symbols))
+    if again:
+        _mark(spark, folder, False, *days)
+    done = {row.day for row in read_covered(spark, f"{folder}/runs", RUNS_DDL).where("finished").collect()}
+    for day in days:
         if day not in done:
             run_day(trades, day, folder, **params)
     return read_signals(trades.sparkSession, folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pairtrend.plans import incremental
 from pairtrend.plans.signals import trade_signals
 from pairtrend.sources.tables import trade_history
@@ -26,3 +28,20 @@ def test_rerunning_a_day_then_later_days_leaves_same_table(spark, data_dir, scra
     again = sorted(tuple(r) for r in incremental.read_signals(spark, scratch_dir).collect())
     assert first == again
     assert_same_rows(again, [tuple(r) for r in trade_signals(trades).collect()], key=[1])
+
+
+def test_a_day_that_broke_off_runs_again(spark, data_dir, scratch_dir, monkeypatch):
+    trades = trade_history(spark, f"{data_dir}/sf0.001")
+    write = incremental._write
+
+    def failing(df, path, *days):
+        if path.endswith("/legs"):
+            raise OSError("disk full")
+        write(df, path, *days)
+
+    monkeypatch.setattr(incremental, "_write", failing)
+    with pytest.raises(OSError):
+        incremental.incremental_trade_signals(trades, scratch_dir)
+    monkeypatch.setattr(incremental, "_write", write)
+    got = incremental.incremental_trade_signals(trades, scratch_dir).collect()
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in trade_signals(trades).collect()], key=[1])
