@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ from pairtrend.llm.words import slices, split_words
 _LENGTH = 20
 _GAP = 0.6
 _PARTS = 3
-_OVERLAP = 0.75
 _DECAY = np.tril(_GAP ** np.abs(np.subtract.outer(np.arange(_LENGTH), np.arange(_LENGTH)))).astype(np.float32)
 
 
@@ -52,42 +52,50 @@ def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return found.sum(axis=(1, 2))
 
 
-def _pairs(words: np.ndarray, distance: int) -> np.ndarray:
-    """The letter pairs up to ``distance`` apart in each word, as two hashed 64-bit sets."""
-    out = np.zeros((2, len(words)), np.uint64)
-    columns = np.ascontiguousarray(words.T).astype(np.uint64)
-    for start in range(_LENGTH - 1):
-        for second in columns[start + 1:start + 1 + distance]:
-            there = (second > 0).astype(np.uint64)
-            pair = columns[start] * np.uint64(37) + second
-            out[0] |= there << (pair & np.uint64(63))
-            out[1] |= there << ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58))
-    return out
+def _parts(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of some words at a time with their three-letter subsequences, and the weights of these."""
+    sizes = np.count_nonzero(words, axis=1)
+    for size in np.unique(sizes[sizes >= _PARTS]).tolist():
+        first, second, third = np.array(list(combinations(range(size), _PARTS))).T
+        rows = np.flatnonzero(sizes == size)
+        for part in np.array_split(rows, len(rows) * len(first) // 500_000 + 1):
+            own = words[part].astype(np.int32)
+            yield part, own[:, first] << 16 | own[:, second] << 8 | own[:, third], _GAP ** (third - first + 1.0)
 
 
-def to_landmarks(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """Squared normalised kernel of each word with each landmark.
+def _norms(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The kernel of each word with itself."""
+    order = np.argsort(codes, axis=1)
+    codes = np.take_along_axis(codes, order, axis=1)
+    new = np.ones(codes.shape, bool)
+    new[:, 1:] = codes[:, 1:] != codes[:, :-1]
+    first = np.flatnonzero(new)
+    return np.bincount(first // codes.shape[1], np.add.reduceat(weights[order].ravel(), first) ** 2, len(codes))
 
-    It is zero for words that lack a quarter of a landmark's neighbouring letter
-    pairs, even with one letter put in between.
-    """
+
+def to_landmarks(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Squared normalised kernel of each word with each landmark."""
+    place, held = np.zeros(1 << 24, np.int32), [np.zeros(0, np.int32)]
+    marks = list(_parts(landmarks))
+    known = np.unique(np.concatenate(held + [codes.ravel() for _, codes, _ in marks]))
+    place[known] = np.arange(1, len(known) + 1)
+    table, norms = np.zeros((len(known) + 1, len(landmarks))), np.ones(len(landmarks))
+    for rows, codes, weights in marks:
+        np.add.at(table, (place[codes], rows[:, None]), weights)
+        norms[rows] = _norms(codes, weights)
+    table = (table / np.sqrt(norms)).astype(np.float32)
     out = np.zeros((len(words), len(landmarks)), np.float32)
-    wide, close = _pairs(words, 2), _pairs(landmarks, 1)
-    likely = [np.flatnonzero(np.all([np.bitwise_count(one & mark[j]) >= _OVERLAP * np.bitwise_count(mark[j])
-                                     for one, mark in zip(wide, close)], axis=0)) for j in range(len(landmarks))]
-    row = np.concatenate([np.zeros(0, np.int64), *likely])
-    column = np.repeat(np.arange(len(landmarks)), [len(one) for one in likely])
-    different, own = np.unique(row, return_inverse=True)
-    norms = np.zeros(len(different))
-    for start in range(0, len(different), 2048):
-        part = words[different[start:start + 2048]]
-        norms[start:start + 2048] = similarity(part, part)
-    marks = similarity(landmarks, landmarks)
-    for start in range(0, len(row), 2048):
-        i, j = row[start:start + 2048], column[start:start + 2048]
-        value = similarity(words[i], landmarks[j])
-        out[i, j] = value ** 2 / np.maximum(norms[own[start:start + 2048]] * marks[j], 1e-12)
-    return out
+    for rows, codes, weights in _parts(words):
+        at = place[codes]
+        hits = np.flatnonzero(at)
+        own = np.sqrt(_norms(codes, weights))
+        for start in range(0, len(hits), 65_536):
+            some = hits[start:start + 65_536]
+            row, column = np.divmod(some, codes.shape[1])
+            first = np.flatnonzero(np.diff(row, prepend=-1))
+            value = table[at.ravel()[some]] * (weights[column] / own[row]).astype(np.float32)[:, None]
+            out[rows[row[first]]] += np.add.reduceat(value, first, axis=0)
+    return out ** 2
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:

@@ -111,3 +111,10 @@ def test_dense_groups_that_touch_in_one_pair_are_joined():
     across = units[:400] @ units[400:].T >= cosine
     assert across.sum() == 1
     assert len(vector_copies._forest(vector_copies.close_pairs(units, cosine), 800)) == 799
+
+
+def test_kernel_keeps_words_that_lack_some_letters_of_a_landmark():
+    # Insults with digits and marks in place of letters, made up for the test.
+    _, words, _ = toxicity.plain_words(pa.array(["stup1d l0ser cl0wn"]))
+    found = toxicity.to_landmarks(toxicity.letters(words), toxicity.letters(pa.array(["stupid", "loser", "clown"])))
+    assert words.to_pylist() == ["stupd", "lser", "clwn"] and (found.diagonal() > 0.15).all()
