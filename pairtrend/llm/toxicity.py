@@ -25,18 +25,19 @@ from pyspark.sql import functions as F
 from pairtrend.llm.words import slices, split_words
 
 _LENGTH = 20
+_STEP = 4
 _GAP = 0.6
 _PARTS = 3
 _DECAY = np.tril(_GAP ** np.abs(np.subtract.outer(np.arange(_LENGTH), np.arange(_LENGTH)))).astype(np.float32)
 
 
-def letters(words: pa.Array) -> np.ndarray:
-    """The first bytes of each word as rows of numbers, zeros behind."""
+def letters(words: pa.Array, chosen: np.ndarray | slice = slice(None), skipped: np.ndarray | int = 0) -> np.ndarray:
+    """The first bytes of each chosen word after the skipped ones as rows of numbers, zeros behind."""
     data = words.cast(pa.binary())
     starts = np.frombuffer(data.buffers()[1], np.int32)[data.offset:data.offset + len(data) + 1].astype(np.int64)
     content = np.frombuffer(data.buffers()[2] or b"", np.uint8)
-    at = starts[:-1, None] + np.arange(_LENGTH)
-    inside = at < starts[1:, None]
+    at = (starts[:-1][chosen] + skipped)[:, None] + np.arange(_LENGTH)
+    inside = at < starts[1:][chosen][:, None]
     return np.where(inside, np.append(content, np.uint8(0))[np.where(inside, at, len(content))], 0).astype(np.uint8)
 
 
@@ -126,10 +127,20 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return codes[order], merged.dictionary, text[order]
 
 
+def word_values(words: pa.Array, landmarks: np.ndarray) -> np.ndarray:
+    """The similarity of each word to each landmark, for long words the largest of any window."""
+    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    windows = 1 - np.minimum(0, (_LENGTH - sizes) // _STEP)
+    first = np.cumsum(windows) - windows
+    owner = np.repeat(np.arange(len(words)), windows)
+    values = to_landmarks(letters(words, owner, _STEP * (np.arange(len(owner)) - first[owner])), landmarks)
+    return values if len(owner) == len(words) else np.maximum.reduceat(values, first, axis=0)
+
+
 def describe(texts: pa.Array, landmarks: np.ndarray) -> np.ndarray:
     """The largest similarity of any word of each text to each landmark."""
     codes, vocabulary, text = plain_words(texts)
-    values = to_landmarks(letters(vocabulary), landmarks)
+    values = word_values(vocabulary, landmarks)
     out = np.zeros((len(texts), len(landmarks)), np.float32)
     similar = values.any(axis=1)[codes]
     codes, text = codes[similar], text[similar]

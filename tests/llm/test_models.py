@@ -118,3 +118,10 @@ def test_kernel_keeps_words_that_lack_some_letters_of_a_landmark():
     _, words, _ = toxicity.plain_words(pa.array(["stup1d l0ser cl0wn"]))
     found = toxicity.to_landmarks(toxicity.letters(words), toxicity.letters(pa.array(["stupid", "loser", "clown"])))
     assert words.to_pylist() == ["stupd", "lser", "clwn"] and (found.diagonal() > 0.15).all()
+
+
+def test_insults_late_in_long_words_are_seen():
+    # A made-up insult behind more letters than are compared at once.
+    words = pa.array(["whatanextraordinarilyblagwit", "nearby", "whatanextraordinarilykindone"])
+    found = toxicity.word_values(words, toxicity.letters(pa.array(["blagwit"])))[:, 0]
+    assert found[0] > 0.15 and found[1:].max() < 0.05
