@@ -5,8 +5,8 @@ same side of random planes meet in a task, several times over, so that close one
 hardly ever miss each other.  There each vector starts with the neighbours it
 shares a small cell with, and then keeps looking among its neighbours' neighbours.
 Vectors whose list is full of close ones are compared with all others.
-A few vectors are also compared with all others to see whether enough was found; if
-not, the search goes on with longer lists.
+A few others that have close ones are compared too, to see whether enough was found;
+if not, the search goes on with longer lists.
 
 Links at the threshold form groups.  The number of links of each vector is then
 counted exactly within its group, in blocks, so no list limits it.
@@ -67,6 +67,19 @@ def _all_links(units: np.ndarray, chosen: np.ndarray, cosine: float) -> np.ndarr
     return np.concatenate(pairs)
 
 
+def _recall(units: np.ndarray, near: np.ndarray, chosen: np.ndarray, cosine: float) -> float:
+    """The share of close vectors that the lists hold, over about 64 chosen vectors that have any."""
+    shares: list[float] = []
+    for start in range(0, len(chosen), 256):
+        rows = chosen[start:start + 256]
+        close = units[rows] @ units.T >= cosine
+        close[np.arange(len(rows)), rows] = False
+        shares += [np.isin(np.flatnonzero(row), near[i]).mean() for i, row in zip(rows, close) if row.any()]
+        if len(shares) >= 64:
+            break
+    return float(np.mean(shares)) if shares else 1.0
+
+
 def close_pairs(units: np.ndarray, cosine: float, seed: int = 1) -> np.ndarray:
     """Pairs of unit vectors with at least the given cosine, enough to join groups."""
     count, search = len(units), units.astype(np.float32)
@@ -75,9 +88,6 @@ def close_pairs(units: np.ndarray, cosine: float, seed: int = 1) -> np.ndarray:
         return np.column_stack([a, b])
     rng = np.random.default_rng(seed)
     size, near = 12, rng.integers(0, count, (count, 12))
-    audited = rng.choice(count, 64, replace=False)
-    truth = units[audited] @ units.T >= cosine
-    truth[np.arange(64), audited] = False
     while True:
         for _ in range(8):  # cells of about 64 vectors on the same side of random planes
             planes = rng.standard_normal((units.shape[1], max(1, round(math.log2(count / 64)))))
@@ -101,9 +111,7 @@ def close_pairs(units: np.ndarray, cosine: float, seed: int = 1) -> np.ndarray:
         value = np.einsum("nd,nd->n", units[pairs[:, 0]], units[pairs[:, 1]])
         close = (value >= cosine).reshape(count, size)
         full = close.all(axis=1)
-        found = np.array([np.isin(np.flatnonzero(row), near[i]).mean() if row.any() and not full[i] else 1.0
-                          for i, row in zip(audited, truth)])
-        if found.mean() >= 0.98:
+        if _recall(units, near, rng.permutation(np.flatnonzero(~full)), cosine) >= 0.98:
             return np.concatenate([pairs[(close & ~full[:, None]).ravel()], _all_links(units, np.flatnonzero(full), cosine)])
         if size < 48:
             near, size = np.concatenate([near, rng.integers(0, count, (count, size))], axis=1), 2 * size

@@ -125,3 +125,11 @@ def test_insults_late_in_long_words_are_seen():
     words = pa.array(["whatanextraordinarilyblagwit", "nearby", "whatanextraordinarilykindone"])
     found = toxicity.word_values(words, toxicity.letters(pa.array(["blagwit"])))[:, 0]
     assert found[0] > 0.15 and found[1:].max() < 0.05
+
+
+def test_recall_counts_only_vectors_that_have_near_copies():
+    units = np.eye(300)
+    units[1] = units[0]
+    near = np.full((300, 2), 5)
+    near[0, 0] = 1
+    assert vector_copies._recall(units, near, np.arange(300), 0.93) == 0.5
