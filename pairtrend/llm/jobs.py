@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairtrend.llm import (exact_copies, mixing, packing, personal_data, repeated_lines, repeated_passages,
-                           shingle_join, storage, token_files, tokens, toxicity, vector_copies)
+from pairtrend.llm import (exact_copies, filter_audit, mixing, packing, personal_data, quality, repeated_lines,
+                           repeated_passages, shingle_join, storage, token_files, tokens, toxicity, vector_copies,
+                           whitening)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -76,3 +77,28 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in strict],
                         F.sha2(personal_data.span_text(strict).cast("binary"), 256).alias("base_sha256"),
                         personal_data.span_text([*strict, "other"]).alias("spans"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes in every order, by language."""
+    return filter_audit.audit(storage.stream_table(spark, folder, "documents"),
+                              storage.read_table(spark, folder, "labels"),
+                              buckets=1024 + storage.read_table(spark, folder, "documents").count() // 50_000)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a model that a fifth of the ids never trained."""
+    documents = storage.read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.train(documents, storage.read_table(spark, folder, "labels").where(~held_out))
+    return quality.scored(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    found = whitening.whitened(storage.read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

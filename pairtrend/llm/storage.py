@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, batches: int = 4) -> DataFrame:
+    """The files of a table as a stream that takes about ``batches`` micro-batches."""
+    path = f"{folder}/{name}.parquet"
+    table = spark.read.parquet(path)
+    files = max(1, -(-len(table.inputFiles()) // batches))
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(path)
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, without rows that lack an id."""
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
