@@ -37,7 +37,8 @@ _BIT = {name: 1 << place for place, name in enumerate(FILTERS)}
 _GOOD, _TOXIC = 32, 64
 _MARKS = b"#$%&*|"
 _TOGETHER = 1_000_000
-_TEXT = ["high", "low"]
+_TEXT = ("high", "low")
+_KEPT = (*_TEXT, "doc_id", "part", "mask", "n")
 
 
 def failed_filters(texts: pa.Array, least_words: int = 200, distinct_percent: int = 50,
@@ -48,7 +49,8 @@ def failed_filters(texts: pa.Array, least_words: int = 200, distinct_percent: in
     codes, vocabulary, starts = split_words(texts)
     words = np.diff(starts)
     owner = np.repeat(np.arange(rows), words)
-    once = np.unique(owner * max(1, len(vocabulary)) + codes) // max(1, len(vocabulary))
+    pairs = np.sort(owner * (len(vocabulary) + 1) + codes)
+    distinct = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // (len(vocabulary) + 1), minlength=rows)
     data = texts.cast(pa.large_binary())
     edges = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + rows + 1]
     content = np.frombuffer(data.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
@@ -64,7 +66,7 @@ def failed_filters(texts: pa.Array, least_words: int = 200, distinct_percent: in
     marked[list(_MARKS)] = True
     size = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     capitals = count((content >= ord("A")) & (content <= ord("Z")))
-    fails = {"A": words < least_words, "B": 100 * np.bincount(once, minlength=rows) < distinct_percent * words,
+    fails = {"A": words < least_words, "B": 100 * distinct < distinct_percent * words,
              "C": 100 * capitals > capital_percent * size, "D": count(marked[content]) > 0}
     return sum(_BIT[name] * failed.astype(np.int64) for name, failed in fails.items())
 
@@ -86,75 +88,76 @@ def _masks(documents: DataFrame, settings: dict[str, int]) -> DataFrame:
     ).mapInArrow(measure, "doc_id long, part string, mask long, high long, low long")
 
 
-def settle(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Rows that have the smallest id of their text, and the other ones.
-
-    Rows that agree in everything are added up in ``n``.
-    """
-    first = rows["doc_id"] == rows.groupby(_TEXT, sort=False)["doc_id"].transform("min")
-    keys = [*_TEXT, "doc_id", "part", "mask"]
-    return rows[first].groupby(keys, sort=False, as_index=False)["n"].sum(), rows[~first]
-
-
-def _counted(*changes: pd.DataFrame) -> pd.DataFrame:
-    """Changes of the counts, added up by part and mask."""
-    out = pd.concat([change[["part", "mask", "n"]] for change in changes])
-    out = out.groupby(["part", "mask"], as_index=False)["n"].sum()
-    return out[out["n"] != 0]
-
-
-def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-    """The rows as documents whose text a smaller id has."""
-    return rows.assign(mask=rows["mask"] | _BIT["E"])
+def least_ids(high: np.ndarray, low: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Whether each row has the smallest id of its text."""
+    order = np.lexsort((doc_id, low, high))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+    out = np.empty(len(order), bool)
+    out[order] = doc_id[order] == doc_id[order][new][np.cumsum(new) - 1]
+    return out
 
 
 def _combined(rows: DataFrame, buckets: int) -> DataFrame:
     """Settles what a task can by itself, so that a very common text sends on few rows.
 
-    Adds ``bucket``, by the hash of the text.  Rows whose text has a smaller id already
-    come out without id.
+    Adds ``bucket``, by the hash of the text, ``n``, the number of equal rows, and
+    ``settled``, true for rows whose text is known to have a smaller id.
     """
     def combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
 
-        def settled() -> Iterator[pd.DataFrame]:
-            least, others = settle(pd.concat(held))
-            others = repeated(others).groupby(["part", "mask"], as_index=False).agg(
-                {"n": "sum", "high": "first", "low": "first"})
-            out = pd.concat([least, others.assign(doc_id=None)])
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            out["bucket"] = (out["high"] % buckets).astype("int32")
-            yield out[["bucket", *_TEXT, "doc_id", "part", "mask", "n"]]
+        def settled() -> pd.DataFrame:
+            every = pd.concat(held)
+            first = least_ids(*[every[name].to_numpy() for name in (*_TEXT, "doc_id")])
+            least = every[first].groupby([*_TEXT, "doc_id", "part", "mask"], as_index=False).size()
+            others = every[~first].assign(mask=lambda rows: rows["mask"] | _BIT["E"]).groupby(["part", "mask"], as_index=False).agg(
+                size=("mask", "size"), high=("high", "first"), low=("low", "first"), doc_id=("doc_id", "first"))
+            out = pd.concat([least.assign(settled=False), others.assign(settled=True)]).rename(columns={"size": "n"})
+            return out.assign(bucket=out["high"] % buckets)
 
         for frame in frames:
-            held.append(frame.assign(n=1))
+            held.append(frame)
             if sum(map(len, held)) >= _TOGETHER:
-                yield from settled()
+                yield settled()
                 held.clear()
         if held:
-            yield from settled()
+            yield settled()
 
-    return rows.mapInPandas(combine, "bucket int, high long, low long, doc_id long, part string, mask long, n long")
+    return rows.mapInPandas(combine, "bucket long, high long, low long, doc_id long, part string, mask long, n long, settled boolean")
 
 
 def _update(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Adds rows to the state of a bucket of texts and gives the changes of the counts."""
-    kept = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else None
+    kept = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else None
+    kept = {name: kept[name].to_numpy() for name in _KEPT} if kept else {name: np.zeros(0, np.int64) for name in _KEPT}
     for frame in frames:
-        done = frame[frame["doc_id"].isna()]
-        new = frame[frame["doc_id"].notna()].drop(columns="bucket").astype({"doc_id": "int64"})
-        before = new.iloc[:0] if kept is None else kept
-        kept, others = settle(pd.concat([before, new]))
-        changes = _counted(done, kept, repeated(others), before.assign(n=-before["n"]))
-        if len(changes):
-            yield changes
+        done = frame["settled"].to_numpy()
+        rows = {name: frame[name].to_numpy() for name in _KEPT}
+        every = {name: np.concatenate([kept[name], rows[name][~done]]) for name in _KEPT}
+        first, old = least_ids(*[every[name] for name in (*_TEXT, "doc_id")]), len(kept["n"])
+        # Earlier rows leave the counts if a smaller id came; new ones enter as what they are.
+        lost = np.flatnonzero(~first[:old])
+        into = every["mask"] | np.where(first, 0, _BIT["E"])
+        yield pd.DataFrame({
+            "part": np.concatenate([rows["part"][done], every["part"][lost], every["part"][lost], every["part"][old:]]),
+            "mask": np.concatenate([rows["mask"][done], every["mask"][lost], into[lost], into[old:]]),
+            "n": np.concatenate([rows["n"][done], -every["n"][lost], every["n"][lost], every["n"][old:]])})
+        kept = {name: column[first] for name, column in every.items()}
     sink = pa.BufferOutputStream()
-    table = pa.Table.from_pandas(kept, preserve_index=False)
+    table = pa.table(kept)
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(table)
     state.update((sink.getvalue().to_pybytes(),))
 
 
+def _added_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Changes of the counts, added up by part and mask within some thousand rows."""
+    for frame in frames:
+        out = frame.groupby(["part", "mask"], as_index=False)["n"].sum()
+        yield out[out["n"] != 0]
+
+
 def marked_labels(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``mark``, the bits of good and toxic documents, for those that have any.
 
@@ -178,7 +181,8 @@ def count_masks(documents: DataFrame, labels: DataFrame, work: str, buckets: int
         *_TEXT, "doc_id", "part", (F.col("mask") + F.coalesce("mark", F.lit(0))).alias("mask"))
     schema = "part string, mask long, n long"
     changes = _combined(masks, buckets).groupBy("bucket").applyInPandasWithState(
-        _update, schema, "texts binary", "append", GroupStateTimeout.NoTimeout)
+        _update, schema, "texts binary", "append", GroupStateTimeout.NoTimeout
+    ).mapInPandas(_added_up, schema)
     (changes.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{work}/progress")
      .trigger(availableNow=True).start(f"{work}/changes").awaitTermination())
     return (spark.read.schema(schema).parquet(f"{work}/changes")
