@@ -20,7 +20,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, batches: int = 4)
     path = f"{folder}/{name}.parquet"
     table = spark.read.parquet(path)
     files = max(1, -(-len(table.inputFiles()) // batches))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(path)
+    # A stream reads a table that is a single file only if its path is a pattern.
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(f"{path[:-1]}[t]")
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:

@@ -80,6 +80,14 @@ def test_stored_files_are_streamed_in_a_few_batches(spark, scratch_dir):
     assert query.lastProgress["batchId"] == 2 and spark.read.parquet(f"{scratch_dir}/out").count() == 100
 
 
+def test_stored_tables_of_one_file_are_streamed(spark, sf0001):
+    stream = storage.stream_table(spark, sf0001, "documents")
+    labels = storage.read_table(spark, sf0001, "labels")
+    found = filter_audit.audit(stream, labels, buckets=4).where("filter_order = 'ABCDE' AND step = 1")
+    counts = found.groupBy().sum("kept", "removed").first()
+    assert sum(counts) == storage.read_table(spark, sf0001, "documents").count()
+
+
 def test_audit_of_no_documents_is_empty(spark, scratch_dir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
