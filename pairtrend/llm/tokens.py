@@ -6,6 +6,7 @@ import os
 import re
 import string
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from tokenizers import Tokenizer
 
 from pairtrend.llm.words import split_words
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 400_000
+#: Bytes of text that are best encoded together.
+TOGETHER = 4 << 20
 #: Letters followed by marks that never join them in one token.
 _LETTERS_MARKS = re.compile(r"([^\W\d_]+)([,.;:!?$%&*#|)\]}\"]+)")
 _SAMPLES = ("a b", "Lower UPPER, mixed.", "straße Été; fin", "x1 y22!")
@@ -24,17 +27,24 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> TokenEncoder:
+    """The encoder of a tokenizer file, shared by all tasks that a worker process runs."""
+    return TokenEncoder(path)
+
+
 class TokenEncoder:
     """Encodes texts; each distinct word only once where the tokenizer allows it.
 
     A tokenizer that drops white space gives a text the ids of its words, one
-    after the other.  Most words repeat, so their ids are kept and reused.  Other
-    tokenizers encode every text as a whole.
+    after the other.  Most words repeat, so ids are reused, and those of words that
+    occurred more than once are kept.  Other tokenizers encode every text as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.fresh: dict[str, bytes] = {}
         self.letters: dict[int, str] = {}
         whole = [self._whole(text) for text in _SAMPLES]
         self.by_word = whole == [sum(map(self._whole, text.split()), []) for text in _SAMPLES]
@@ -44,7 +54,7 @@ class TokenEncoder:
             if (by_letter != [array("I", ids).tobytes() for ids in whole]
                     or not self.letters.keys() >= set(map(ord, string.ascii_letters))):
                 self.letters = {}
-            self.known = {}
+            self.fresh = {}
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -61,7 +71,7 @@ class TokenEncoder:
 
     def _word(self, word: str) -> bytes:
         """The ids of one word as native unsigned 32-bit numbers."""
-        if (ids := self.known.get(word)) is not None:
+        if (ids := self.known.get(word) or self.fresh.get(word)) is not None:
             return ids
         if self.letters and word.isalpha() and (word.isascii() or self.letters.keys() >= set(map(ord, word))):
             letters = word.translate(self.letters)
@@ -70,7 +80,7 @@ class TokenEncoder:
             ids = self._word(parts[1]) + self._word(parts[2])
         else:
             ids = array("I", self._whole(word)).tobytes()
-        self.known[word] = ids
+        self.fresh[word] = ids
         return ids
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +94,12 @@ class TokenEncoder:
         if len(self.known) > _CACHED_WORDS:
             self.known = {}
         codes, vocabulary, starts = split_words(texts)
-        words = [*map(self._word, vocabulary.to_pylist()), array("I", [end]).tobytes()]
+        names = vocabulary.to_pylist()
+        words = list(map(self._word, names))
+        often = np.flatnonzero(np.bincount(codes, minlength=len(names)) > 1).tolist()
+        self.known.update((names[at], words[at]) for at in often)
+        self.fresh = {}
+        words.append(array("I", [end]).tobytes())
         codes = np.insert(codes, starts[1:], len(words) - 1)
         lengths = np.fromiter(map(len, words), np.int64, len(words)) // 4
         first = np.cumsum(lengths) - lengths

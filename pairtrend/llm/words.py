@@ -17,11 +17,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 _SLICE_BYTES = 8 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about 8 MB of text, or a single longer one."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most`` bytes of text, or a single longer one."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // most
         edges = np.flatnonzero(np.diff(part, prepend=-1)).tolist() + [batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             yield batch.slice(start, end - start)
