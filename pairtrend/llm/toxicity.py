@@ -22,13 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairtrend.llm.storage import stored
 from pairtrend.llm.words import slices, split_words
 
 _LENGTH = 20
 _STEP = 4
 _GAP = 0.6
 _PARTS = 3
-_DECAY = np.tril(_GAP ** np.abs(np.subtract.outer(np.arange(_LENGTH), np.arange(_LENGTH)))).astype(np.float32)
 
 
 def letters(words: pa.Array, chosen: np.ndarray | slice = slice(None), skipped: np.ndarray | int = 0) -> np.ndarray:
@@ -41,18 +41,6 @@ def letters(words: pa.Array, chosen: np.ndarray | slice = slice(None), skipped:
     return np.where(inside, np.append(content, np.uint8(0))[np.where(inside, at, len(content))], 0).astype(np.uint8)
 
 
-def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The kernel of each pair of rows, not normalised."""
-    equal = (left[:, :, None] == right[:, None, :]) & (left[:, :, None] > 0)
-    equal = equal * np.float32(_GAP ** 2)
-    found = equal
-    for _ in range(_PARTS - 1):
-        before = _DECAY @ found @ _DECAY.T
-        found = np.zeros_like(equal)
-        found[:, 1:, 1:] = equal[:, 1:, 1:] * before[:, :-1, :-1]
-    return found.sum(axis=(1, 2))
-
-
 def _parts(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows of some words at a time with their three-letter subsequences, and the weights of these."""
     sizes = np.count_nonzero(words, axis=1)
@@ -88,15 +76,22 @@ def to_landmarks(words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     out = np.zeros((len(words), len(landmarks)), np.float32)
     for rows, codes, weights in _parts(words):
         at = place[codes]
-        hits = np.flatnonzero(at)
-        own = np.sqrt(_norms(codes, weights))
-        for start in range(0, len(hits), 65_536):
-            some = hits[start:start + 65_536]
-            row, column = np.divmod(some, codes.shape[1])
-            first = np.flatnonzero(np.diff(row, prepend=-1))
-            value = table[at.ravel()[some]] * (weights[column] / own[row]).astype(np.float32)[:, None]
-            out[rows[row[first]]] += np.add.reduceat(value, first, axis=0)
-    return out ** 2
+        row, column = np.nonzero(at)
+        hits = np.bincount(row, minlength=len(rows))
+        first = np.cumsum(hits) - hits
+        weight = weights[column] / np.sqrt(_norms(codes, weights))[row]
+        held, weight = np.append(at[row, column], 0), np.append(weight, 0).astype(np.float32)
+        # Words with about as many common subsequences go together; short ones are filled up with row 0.
+        order = np.argsort(-hits, kind="stable")
+        start = 0
+        while start < len(order) and hits[order[start]]:
+            most = hits[order[start]]
+            own = order[start:start + max(1, 16_384 // most)]
+            spots = np.where(np.arange(most) < hits[own, None], first[own, None] + np.arange(most), len(row))
+            out[rows[own]] = np.matmul(weight[spots][:, None], table[held[spots]])[:, 0]
+            start += len(own)
+    out *= out
+    return out
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -130,11 +125,15 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 def word_values(words: pa.Array, landmarks: np.ndarray) -> np.ndarray:
     """The similarity of each word to each landmark, for long words the largest of any window."""
     sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    windows = 1 - np.minimum(0, (_LENGTH - sizes) // _STEP)
-    first = np.cumsum(windows) - windows
-    owner = np.repeat(np.arange(len(words)), windows)
-    values = to_landmarks(letters(words, owner, _STEP * (np.arange(len(owner)) - first[owner])), landmarks)
-    return values if len(owner) == len(words) else np.maximum.reduceat(values, first, axis=0)
+    values = to_landmarks(letters(words), landmarks)
+    long = np.flatnonzero(sizes > _LENGTH)
+    if len(long):
+        windows = -(-(sizes[long] - _LENGTH) // _STEP)
+        first = np.cumsum(windows) - windows
+        skipped = _STEP * (np.arange(windows.sum()) - np.repeat(first, windows) + 1)
+        later = to_landmarks(letters(words, np.repeat(long, windows), skipped), landmarks)
+        values[long] = np.maximum(values[long], np.maximum.reduceat(later, first, axis=0))
+    return values
 
 
 def describe(texts: pa.Array, landmarks: np.ndarray) -> np.ndarray:
@@ -203,7 +202,8 @@ def train(documents: DataFrame, labels: DataFrame, landmarks: int = 96, sample:
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
               .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
+    texts = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                   .join(F.broadcast(chosen), "doc_id"), "labelled-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -55,11 +55,14 @@ def test_kernel_counts_common_subsequences_with_their_gaps():
                     for k in range(j + 1, len(word)):
                         key = word[i] + word[j] + word[k]
                         found[name][key] = found[name].get(key, 0) + 0.6 ** (k - i + 1)
-        return sum(value * found["t"].get(key, 0) for key, value in found["s"].items())
-
-    pairs = [("idiom", "idxiom"), ("abcabc", "cab"), ("ab", "ab"), ("stone", "notes")]
-    left, right = (toxicity.letters(pa.array(side)) for side in zip(*pairs))
-    assert np.allclose(toxicity.similarity(left, right), [plain(a, b) for a, b in pairs])
+        shared = sum(value * found["t"].get(key, 0) for key, value in found["s"].items())
+        return shared ** 2 / np.prod([sum(value ** 2 for value in side.values()) for side in found.values()])
+
+    words = ["idiom", "abcabc", "stone", "aaaa", "zzz", "notesandstonesaretwo", "tonesandnotes", "cab"]
+    landmarks = ["idxiom", "cab", "notes", "aaa", "twostones"]
+    found = toxicity.to_landmarks(*[toxicity.letters(pa.array(side)) for side in ([*words, "ab", ""], landmarks)])
+    assert np.allclose(found[:-2], [[plain(a, b) for b in landmarks] for a in words], atol=1e-5)
+    assert not found[-2:].any()
 
 
 def test_vector_groups_agree_with_all_cosines(spark):
