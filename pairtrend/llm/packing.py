@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairtrend.llm.storage import id_and_text
-from pairtrend.llm.tokens import TokenEncoder
+from pairtrend.llm.storage import broadcast_up_to, id_and_text, stored
+from pairtrend.llm.tokens import TOGETHER, encoder
 from pairtrend.llm.words import slices
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
@@ -61,9 +61,8 @@ def pieces(documents: DataFrame, tokenizer: str, length: int = 2048, end: int =
     32-bit numbers.  An empty text is one piece holding ``end`` alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer)
-        for batch in slices(batches):
-            ids, starts = encoder.encode(batch.column("text"), end)
+        for batch in slices(batches, most=TOGETHER):
+            ids, starts = encoder(tokenizer).encode(batch.column("text"), end)
             sizes = np.diff(starts)
             counts = -(-sizes // length)
             row = np.repeat(np.arange(len(sizes)), counts)
@@ -84,20 +83,33 @@ def pieces(documents: DataFrame, tokenizer: str, length: int = 2048, end: int =
 def pack(parts: DataFrame, length: int = 2048, group_rows: int = 100_000) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` column.
 
-    Rows are dealt at random into groups of about ``group_rows``, each packed by
-    one task, so that work and memory of a task stay the same for any input.
-    Every row is placed; a group leaves only its last few sequences unfilled.
+    Rows are dealt by the hash of all their columns into groups of about ``group_rows``,
+    each packed by one task, so that work and memory of a task stay the same for any
+    input.  Every row is placed; a group leaves only its last few sequences unfilled.
+    Columns named ``sequence_id`` or ``offset`` before are replaced.  Columns travel with
+    their rows, so leave large ones out and join them later, as ``packed`` does.
     """
+    parts = parts.drop("sequence_id", "offset")
     groups = max(1, -(-parts.count() // group_rows))
+    names = parts.columns
 
     def place(table: pa.Table) -> pa.Table:
-        group = table.column("group")[0].as_py()
+        group = table.column(len(names))[0].as_py()
         sequence, offset = sum_of_squares(table.column("length").to_numpy(), length)
-        return (table.drop_columns(["group"])
+        return (table.select(range(len(names)))
                 .append_column("sequence_id", pa.array(sequence + (group << 40)))
                 .append_column("offset", pa.array(offset)))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parts.schema)
-    keys = F.xxhash64("doc_id", "piece", "ids_crc32")
-    return (parts.withColumn("group", F.pmod(keys, F.lit(groups)))
-            .groupBy("group").applyInArrow(place, f"{schema}, {_PLACES}"))
+    return (parts.withColumn("_packing_group", F.pmod(F.xxhash64(*[F.col(f"`{name}`") for name in names]), F.lit(groups)))
+            .groupBy("_packing_group").applyInArrow(place, f"{schema}, {_PLACES}"))
+
+
+def packed(documents: DataFrame, tokenizer: str, length: int = 2048, end: int = 0) -> DataFrame:
+    """The ``pieces`` of all documents, token ids included, and their places in sequences.
+
+    Only lengths are dealt out for packing; the ids stay where they were written.
+    """
+    parts = stored(pieces(documents, tokenizer, length, end).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = stored(pack(parts.select("row", "length"), length).drop("length"), "places")
+    return parts.join(broadcast_up_to(places), "row").drop("row")
