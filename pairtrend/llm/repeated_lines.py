@@ -20,20 +20,21 @@ from pairtrend.llm.storage import broadcast_up_to, id_and_text, stored
 from pairtrend.llm.words import slices
 
 _WHITE = b" \t\n\x0b\x0c\r"
-_PLACES = "_dropped_places"
+_PLACES, _TEXT_KEY = "_dropped_places", "_text_key"
 
 
 def line_keys(documents: DataFrame, least_chars: int = 20) -> DataFrame:
-    """``doc_id``, ``place``, 128-bit ``high``/``low`` hash and ``first`` of the lines
-    whose keys have at least ``least_chars`` code points.
+    """``doc_id``, ``text_key``, ``place``, 128-bit ``high``/``low`` hash and ``first`` of
+    the lines whose keys have at least ``least_chars`` code points.
 
-    ``first`` is 1 where a key occurs for the first time in its document, else 0.
+    ``text_key`` tells texts of one id apart.  ``first`` is 1 where a key occurs for the
+    first time in its document, else 0.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, places, highs, lows, firsts = [], [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(),
-                                    batch.column("text").cast(pa.binary()).to_pylist()):
+            rows, places, highs, lows, firsts = [], [], [], [], []
+            for row, text in enumerate(
+                    batch.column("text").cast(pa.binary()).to_pylist()):
                 seen = set()
                 for place, line in enumerate((text or b"").split(b"\n")):
                     line = line.strip(_WHITE)
@@ -41,18 +42,20 @@ def line_keys(documents: DataFrame, least_chars: int = 20) -> DataFrame:
                             not line.isascii() and len(line.decode("utf-8", "replace")) < least_chars):
                         continue
                     value = xxhash.xxh3_128_intdigest(line.lower())
-                    ids.append(doc_id)
+                    rows.append(row)
                     places.append(place)
                     highs.append((value >> 64) - (1 << 63))
                     lows.append((value & ((1 << 64) - 1)) - (1 << 63))
                     firsts.append(int(value not in seen))
                     seen.add(value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(highs, pa.int64()),
+                [batch.column("doc_id").take(pa.array(rows, pa.int32())),
+                 batch.column("text_key").take(pa.array(rows, pa.int32())), pa.array(places, pa.int32()), pa.array(highs, pa.int64()),
                  pa.array(lows, pa.int64()), pa.array(firsts, pa.int32())],
-                ["doc_id", "place", "high", "low", "first"])
+                ["doc_id", "text_key", "place", "high", "low", "first"])
 
-    return id_and_text(documents).mapInArrow(hashed, "doc_id long, place int, high long, low long, first int")
+    return (id_and_text(documents).withColumn("text_key", F.xxhash64("text"))
+            .mapInArrow(hashed, "doc_id long, text_key long, place int, high long, low long, first int"))
 
 
 def without_common_lines(documents: DataFrame, least_documents: int = 3, least_chars: int = 20) -> DataFrame:
@@ -69,7 +72,7 @@ def without_common_lines(documents: DataFrame, least_documents: int = 3, least_c
               .where(F.col("documents") >= least_documents).drop("documents"))
     common = broadcast_up_to(stored(common, "common-lines"))
     dropped = (keys.join(common, ["high", "low"]).where("doc_id < last_id")
-               .groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias(_PLACES)))
+               .groupBy("doc_id", F.col("text_key").alias(_TEXT_KEY)).agg(F.collect_set("place").alias(_PLACES)))
     kept = documents.where("doc_id IS NOT NULL").drop("n_lines", "n_dropped")
     schema = StructType([StructField(f.name, StringType() if f.name == "text" else f.dataType)
                          for f in kept.schema] + [StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
@@ -97,4 +100,5 @@ def without_common_lines(documents: DataFrame, least_documents: int = 3, least_c
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return (kept.withColumn("text", F.col("text").cast("string"))
-            .join(dropped, "doc_id", "left").select(*kept.columns, _PLACES).mapInArrow(put_together, schema))
+            .withColumn(_TEXT_KEY, F.xxhash64("text"))
+            .join(dropped, ["doc_id", _TEXT_KEY], "left").select(*kept.columns, _PLACES).mapInArrow(put_together, schema))
