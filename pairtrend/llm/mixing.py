@@ -9,7 +9,7 @@ source is ever sorted, however large the source.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,7 +67,8 @@ def source_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Where each source's last pass ends, next to its targets.
 
     Adds ``passes`` over the whole source, ``cut_key`` and ``cut_id`` of the
-    document that the budget ends in, and the ``cut_words`` it takes of that one.
+    document that the budget ends in, the ``cut_words`` it takes of that one, and its
+    size, ``cut_size``.  Documents of one id count as one here.
     """
     budget = targets.withColumn(
         "passes", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")).withColumn(
@@ -82,12 +83,36 @@ def source_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
               .select("source", F.col("part").alias("end_part"), "part_start", "rest"))
     inside = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (_join_by_source(rows, ending).where("part = end_part")
+            .groupBy("source", "key", "doc_id", "part_start", "rest").agg(F.sum("size").alias("size"))
             .withColumn("start", F.col("part_start") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
             .where("start <= rest AND rest < start + size")
             .select("source", F.col("key").alias("cut_key"), F.col("doc_id").alias("cut_id"),
-                    (F.col("rest") - F.col("start")).alias("cut_words")))
+                    (F.col("rest") - F.col("start")).alias("cut_words"), F.col("size").alias("cut_size")))
     return (_join_by_source(budget, cuts, "left")
-            .select("source", "source_size", "target", "passes", "cut_key", "cut_id", "cut_words"))
+            .select("source", "source_size", "target", "passes", "cut_key", "cut_id", "cut_words", "cut_size"))
+
+
+def _sized(documents: DataFrame) -> DataFrame:
+    doc_id = F.col("doc_id").cast("long")
+    return documents.where("doc_id IS NOT NULL").select(
+        doc_id.alias("doc_id"), F.col("source").cast("string").alias("source"),
+        _words(F.col("text")).alias("size"), _order_key(doc_id).alias("key"))
+
+
+def _cuts(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    targets = stored(source_targets(sizes, weights, share, most), "mix-targets")
+    return broadcast_up_to(stored(source_cuts(sizes, targets), "mix-cuts"), 100_000)
+
+
+def _portions(cut: Callable[[str], Column], key: Column, doc_id: Column, size: Column) -> tuple[Column, Column]:
+    """Whole copies of a document in the mix, and words of one more copy.
+
+    Documents that share the id in which the budget ends take equal shares of the rest.
+    """
+    ahead = (key < cut("cut_key")) | ((key == cut("cut_key")) & (doc_id < cut("cut_id")))
+    at_cut = (key == cut("cut_key")) & (doc_id == cut("cut_id"))
+    words = F.floor(size.cast("decimal(19,0)") * cut("cut_words") / cut("cut_size")).cast("long")
+    return cut("passes") + F.when(ahead, 1).otherwise(0), F.when(at_cut, words).otherwise(0)
 
 
 def mix(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
@@ -100,36 +125,33 @@ def mix(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     source), ``taken`` (words, repeats counted), ``copies`` (of the whole text)
     and ``part_words`` (taken from the start of one more copy).
     """
-    doc_id = F.col("doc_id").cast("long")
-    sizes = stored(documents.where("doc_id IS NOT NULL").select(
-        doc_id.alias("doc_id"), F.col("source").cast("string").alias("source"),
-        _words(F.col("text")).alias("size"), _order_key(doc_id).alias("key")), "mix-sizes")
-    targets = stored(source_targets(sizes, weights, share, most), "mix-targets")
-    cuts = broadcast_up_to(stored(source_cuts(sizes, targets), "mix-cuts"), 100_000)
-    ahead = F.struct("key", "doc_id") < F.struct("cut_key", "cut_id")
-    at_cut = (F.col("key") == F.col("cut_key")) & (F.col("doc_id") == F.col("cut_id"))
-    return (_join_by_source(sizes, cuts)
-            .withColumn("copies", F.col("passes") + F.when(F.col("cut_key").isNotNull() & ahead, 1).otherwise(0))
-            .withColumn("part_words", F.when(at_cut, F.least("cut_words", "size")).otherwise(0))
+    sizes = stored(_sized(documents), "mix-sizes")
+    copies, part_words = _portions(F.col, F.col("key"), F.col("doc_id"), F.col("size"))
+    return (_join_by_source(sizes, _cuts(sizes, weights, share, most))
+            .withColumn("copies", copies).withColumn("part_words", part_words)
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("copies") * F.col("size") + F.col("part_words")).alias("taken"),
                     "copies", "part_words"))
 
 
-def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
+def mixed_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+                    most: float = 2.0) -> DataFrame:
     """The documents of the mix, in the columns given: repeated, cut or left out.
 
     A text that the budget ends in keeps its first words, one space between them;
-    ``n_chars``, where present, follows the text.  ``settings`` go to ``mix``.
+    ``n_chars``, where present, follows the text.  Each row is judged by itself, so rows
+    that repeat an id stay separate; see ``mix`` for nulls.
     """
-    taken = mix(documents, **settings).select("doc_id", "copies", "part_words").distinct()
-    taken = stored(taken.where("copies > 0 OR part_words > 0"), "mix-taken")
-    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)),
-                                 F.lit(1), F.col("part_words").cast("int")), " ")
-    texts = F.concat(F.array_repeat("text", F.col("copies").cast("int")),
-                     F.when(F.col("part_words") > 0, F.array(first)).otherwise(F.array().cast("array<string>")))
-    out = (documents.join(broadcast_up_to(taken), "doc_id")
+    cuts = _cuts(stored(_sized(documents), "mix-sizes"), weights, share, most)
+    cuts = cuts.select(F.struct("*").alias("_mix_cut"))
+    text, doc_id = F.col("text"), F.col("doc_id").cast("long")
+    copies, part_words = _portions(lambda name: F.col("_mix_cut")[name], _order_key(doc_id), doc_id, _words(text))
+    first = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), part_words.cast("int")), " ")
+    texts = F.concat(F.array_repeat(text, copies.cast("int")),
+                     F.when(part_words > 0, F.array(first)).otherwise(F.array().cast("array<string>")))
+    out = (documents.where("doc_id IS NOT NULL")
+           .join(cuts, F.col("source").cast("string").eqNullSafe(F.col("_mix_cut.source")))
            .withColumn("text", F.explode(texts)))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(documents.columns)
+    return out.select(*[F.col(f"`{name}`") for name in documents.columns])

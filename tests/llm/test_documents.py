@@ -46,6 +46,49 @@ def test_directory_splits_only_buckets_that_are_too_large():
     assert set(exact_copies.bucket_directory({}, 100)) == {0}
 
 
+def test_rows_that_repeat_an_id_are_documents_of_their_own(spark):
+    line = "this line stands in many documents"
+    data = [(1, "a line that stands nowhere else\n" + line), (1, line + "\nanother one that is found once"), (2, line), (3, line)]
+    found = repeated_lines.without_common_lines(spark.createDataFrame(data, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "a line that stands nowhere else", 2, 1), (1, "another one that is found once", 2, 1), (2, "", 1, 1), (3, line, 1, 0)]
+    words = spark.createDataFrame([(7, "one two three four five six seven eight nine ten", "s", 1, 2, 3),
+                                   (7, "a b c d e f g h i j", "s", 1, 2, 3)],
+                                  "doc_id long, text string, source string, copies int, part_words int, passes int")
+    taken = mixing.mix(words, share=1.5).groupBy().sum("taken").first()[0]
+    mixed = mixing.mixed_documents(words, share=1.5)
+    assert mixed.columns == words.columns and taken == 30
+    assert sum(len(row.text.split()) for row in mixed.collect()) == taken
+
+
+def test_packing_keeps_columns_with_any_name(spark):
+    parts = spark.createDataFrame([(i, 700 + i % 5, i, "x", 1.5) for i in range(40)],
+                                  "doc_id long, length long, group int, sequence_id string, offset double")
+    found = packing.pack(parts).collect()
+    assert [row.group for row in sorted(found)] == list(range(40))
+    places = sorted((row.sequence_id, row.offset, row.length) for row in found)
+    assert len({row.sequence_id for row in found}) == 20 and all(b[1] in (0, a[2]) for a, b in zip(places, places[1:]))
+
+
+def test_packing_follows_the_sum_of_squares_rule():
+    rng = np.random.default_rng(9)
+    for _ in range(20):
+        lengths, gaps, want = rng.integers(1, 13, 30), [], []
+        for size in sorted(lengths.tolist(), reverse=True):
+            def total(change):
+                after = [gap for gap in change if gap]
+                return sum(after.count(gap) ** 2 for gap in set(after))
+            options = [(total(gaps[:i] + [gap - size] + gaps[i + 1:]), gap, -i) for i, gap in enumerate(gaps) if gap >= size]
+            at = -min(options)[2] if options else len(gaps)
+            if not options:
+                gaps.append(12)
+            gaps[at] -= size
+            want.append(gaps[at])
+        sequence, offset = packing.sum_of_squares(lengths, 12)
+        order = np.argsort(-lengths, kind="stable")
+        assert (12 - offset - lengths)[order].tolist() == want and sequence.max() + 1 == len(gaps)
+
+
 def test_common_lines_go_from_all_but_the_last_document(spark):
     data = rows()
     key = lambda line: re.sub("[A-Z]+", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
