@@ -36,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 2048 tokens."""
-    parts = packing.pieces(docs, tokens.tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(storage.stored(parts, "pieces"), group_rows=20_000)
+    return packing.packed(docs, tokens.tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
