@@ -315,6 +315,11 @@ def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return review.signal_outcomes(tables.trade_history(spark, root))
 
 
+def session_open_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The standard signals, those of each session's first half hour marked."""
+    return review.session_open_signals(trade_signals(spark, root))
+
+
 def leg_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the target's mean lay from its peers', against the last hour."""
     return review.leg_divergence(trade_signals(spark, root))
@@ -333,3 +338,8 @@ def peer_correlations(spark: SparkSession, root: str) -> DataFrame:
 def strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
     """What each configured strategy would have earned on the stored trades."""
     return selection.strategy_backtest(tables.trade_history(spark, root), tables.strategies(spark, root))
+
+
+def strategy_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """How long each two configured strategies hold positions at the same time."""
+    return selection.strategy_overlaps(tables.trade_history(spark, root), tables.strategies(spark, root))

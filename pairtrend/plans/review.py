@@ -34,6 +34,17 @@ def signal_outcomes(trades: DataFrame, window_seconds: int = DEFAULTS.window_sec
         F.when(known, F.when(F.col("signal") == "BUY", rose).otherwise(fell)).alias("as_expected"))
 
 
+def session_open_signals(signals: DataFrame, opens: str = "14:30", minutes: int = 30) -> DataFrame:
+    """Each signal with ``at_open``: whether its window ended in the first minutes of a session.
+
+    Prices jump when a session opens, so signals from then may deserve less trust.
+    ``opens`` is a UTC time of day; a window that ends right then lies before the session.
+    """
+    start = (int(opens[:2]) * 60 + int(opens[3:])) * 60_000_000
+    since = F.pmod(F.unix_micros("window_end") - start, F.lit(86_400_000_000))
+    return signals.withColumn("at_open", (since > 0) & (since <= minutes * 60_000_000))
+
+
 def leg_divergence(signals: DataFrame, span_seconds: int = 3600) -> DataFrame:
     """Target mean less peer mean of each signal, and how unusual that is.
 

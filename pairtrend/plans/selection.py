@@ -57,7 +57,7 @@ def _fills(trades: DataFrame, ends: DataFrame, pane_seconds: int) -> DataFrame:
     later = carry_previous(both, values=["first"], order=["_back"], series=["symbol"],
                            bucket=-floor_div(F.col("pane") * pane_seconds, 86_400))
     return later.select(F.col("symbol").alias("target"), "pane",
-                        F.coalesce("first", "prev_first")["price"].alias("fill"))
+                        F.coalesce("first", "prev_first").alias("fill"))
 
 
 def _changes(filled: DataFrame, value: str) -> DataFrame:
@@ -65,14 +65,11 @@ def _changes(filled: DataFrame, value: str) -> DataFrame:
                           bucket=day_bucket(F.col("window_end")))
 
 
-def strategy_backtest(trades: DataFrame, strategies: DataFrame) -> DataFrame:
-    """What each strategy's signals would have earned with one position in its target.
+def _trips(trades: DataFrame, strategies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All signals of each strategy, and its closed positions with the trades that
+    opened (``opened``) and closed them (``closed``).
 
-    A BUY opens the position and the next SELL closes it, each at the target's
-    first trade from the end of the signal's window on; a signal without such a
-    trade does nothing.  ``trips`` counts closed positions, ``wins`` those closed
-    above their opening price, and ``growth`` is the product of closing over opening
-    prices.  Signals are kept below the checkpoint folder, as they are read repeatedly.
+    Signals are kept below the checkpoint folder, as they are read repeatedly.
     """
     spark, width = trades.sparkSession, common_pane_seconds(strategies)
     path = job_folder(spark, "backtest_signals")
@@ -83,10 +80,55 @@ def strategy_backtest(trades: DataFrame, strategies: DataFrame) -> DataFrame:
     # A signal acts only if it differs from the one before; the first must be a BUY.
     acting = (_changes(filled, "signal").where("signal != coalesce(prev_signal, 'SELL')")
               .select("strategy_id", "window_end", "signal", "fill"))
-    trips = _changes(acting, "fill").where("signal = 'SELL'").groupBy("strategy_id").agg(
-        F.count("*").alias("trips"), F.count_if(F.col("fill") > F.col("prev_fill")).alias("wins"),
-        F.product(F.col("fill") / F.col("prev_fill")).alias("growth"))
+    return signals, _changes(acting, "fill").where("signal = 'SELL'").select(
+        "strategy_id", F.col("prev_fill").alias("opened"), F.col("fill").alias("closed"))
+
+
+def strategy_backtest(trades: DataFrame, strategies: DataFrame) -> DataFrame:
+    """What each strategy's signals would have earned with one position in its target.
+
+    A BUY opens the position and the next SELL closes it, each at the target's
+    first trade from the end of the signal's window on; a signal without such a
+    trade does nothing.  ``trips`` counts closed positions, ``wins`` those closed
+    above their opening price, and ``growth`` is the product of closing over opening
+    prices.
+    """
+    signals, closed = _trips(trades, strategies)
+    before, after = F.col("opened.price"), F.col("closed.price")
+    trips = closed.groupBy("strategy_id").agg(F.count("*").alias("trips"), F.count_if(after > before).alias("wins"),
+                                              F.product(after / before).alias("growth"))
     counts = signals.groupBy("strategy_id").agg(F.count("*").alias("signals"))
     return (strategies.select("strategy_id").join(counts, "strategy_id", "left").join(trips, "strategy_id", "left")
             .select("strategy_id", *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in ("signals", "trips", "wins")],
                     F.coalesce("growth", F.lit(1.0)).alias("growth")))
+
+
+def strategy_overlaps(trades: DataFrame, strategies: DataFrame, span_seconds: int = 3600) -> DataFrame:
+    """How long each two strategies hold positions at the same time.
+
+    A position of ``strategy_backtest`` is held from the trade that opens it to the one
+    that closes it.  Only strategies that share any time are paired.  Positions are cut
+    at multiples of ``span_seconds``, so that only those of one span meet in the join.
+    """
+    spark, span = trades.sparkSession, span_seconds * 1_000_000
+    start, end = F.unix_micros("opened.ts"), F.unix_micros("closed.ts")
+    held = _trips(trades, strategies)[1].select("strategy_id", start.alias("start"), end.alias("end")).where("start < end")
+    spans = F.sequence(floor_div(F.col("start"), span), floor_div(F.col("end") - 1, span))
+    path = job_folder(spark, "held_positions")
+    held.withColumn("span", F.explode(spans)).select(
+        "strategy_id", "span", F.greatest("start", F.col("span") * span).alias("start"),
+        F.least("end", (F.col("span") + 1) * span).alias("end")).write.parquet(path)
+    held = spark.read.schema("strategy_id long, span long, start long, end long").parquet(path)
+    seconds = F.sum(F.col("end") - F.col("start")) / 1_000_000
+    total = held.groupBy("strategy_id").agg(seconds.alias("seconds")).join(strategies.select("strategy_id", "target"), "strategy_id")
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select([F.col(column).alias(column if column == "span" else f"{name}_{column}") for column in table.columns])
+
+    both = side(held, "a").join(side(held, "b"), "span").where(
+        "a_strategy_id < b_strategy_id AND a_start < b_end AND b_start < a_end")
+    shared = both.groupBy("a_strategy_id", "b_strategy_id").agg(
+        (F.sum(F.least("a_end", "b_end") - F.greatest("a_start", "b_start")) / 1_000_000).alias("shared_seconds"))
+    return shared.join(side(total, "a"), "a_strategy_id").join(side(total, "b"), "b_strategy_id").select(
+        F.col("a_strategy_id").alias("strategy_a"), F.col("b_strategy_id").alias("strategy_b"),
+        (F.col("a_target") == F.col("b_target")).alias("same_target"), "shared_seconds", "a_seconds", "b_seconds")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairtrend.functions.timefns import utc_day
 from pairtrend.operators.signals import signal_message
-from pairtrend.sources.writes import replace_partitions
+
+#: The one partition of a folder of signal lines.
+_PUBLISHED = "lines=signals"
 
 
 def signal_lines(signals: DataFrame) -> DataFrame:
@@ -19,24 +19,11 @@ def signal_lines(signals: DataFrame) -> DataFrame:
 
 
 def write_signal_lines(signals: DataFrame, folder: str) -> DataFrame:
-    """Write signal lines to ``folder`` by UTC day; returns them read back.
+    """Write signal lines to ``folder``; returns them read back.
 
-    Afterwards the folder holds exactly these lines: a day that has none any more
-    keeps one empty line, which is left out when reading.
+    They replace all lines that an earlier run published there, so reading the folder
+    as text gives exactly these.  Until the run ends the folder may be without lines.
     """
-    decided = signals.where(F.col("signal").isNotNull())
-    lines = decided.select(
-        signal_message(F.col("signal"), F.col("target_avg"), F.col("target_prev"),
-                       F.col("peer_avg"), F.col("peer_prev")).alias("value"),
-        utc_day(F.col("window_end")).alias("day"))
-    spark = signals.sparkSession
-    schema = "value string, day date"
-    try:
-        published = spark.read.schema(schema).text(folder).select("day").distinct()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        published = spark.createDataFrame([], "day date")
-    emptied = published.select(F.lit("").alias("value"), "day")
-    replace_partitions(lines.unionByName(emptied), folder, ["day"], fmt="text")
-    return spark.read.schema(schema).text(folder).select("value").where("value <> ''")
+    published = f"{folder}/{_PUBLISHED}"
+    signal_lines(signals).write.mode("overwrite").text(published)
+    return signals.sparkSession.read.text(published)

@@ -1,5 +1,5 @@
 -- Lines that are neither a header nor a parsable trade, with the first failing check.
-WITH l AS (SELECT *, string_split(value, ',') AS f FROM trade_lines WHERE split_part(value, ',', 1) <> 'Symbol'),
+WITH l AS (SELECT *, string_split(rtrim(value, ','), ',') AS f FROM trade_lines WHERE split_part(value, ',', 1) <> 'Symbol'),
 c AS (
   SELECT *,
     CASE WHEN len(f) < 6 THEN 'too_few_fields'

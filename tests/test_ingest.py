@@ -65,4 +65,5 @@ def test_signal_sink_writes_each_line_once(spark, data_dir, scratch_dir):
     sinks.write_signal_lines(signals, folder)
     lines = sinks.write_signal_lines(signals, folder).collect()
     assert len(lines) == signals.count()
+    assert sorted(r.value for r in spark.read.text(folder).collect()) == sorted(r.value for r in lines)
     assert all(r.value.split()[0] in ("BUY", "SELL") for r in lines)

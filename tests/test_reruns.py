@@ -71,6 +71,7 @@ def test_signals_that_a_correction_removes_are_gone(spark, scratch_dir):
     after = trades(spark, ("AAPL", 0, 1.5))
     assert sinks.write_signal_lines(trade_signals(before), scratch_dir + "/lines").count() == 2
     assert sinks.write_signal_lines(trade_signals(after), scratch_dir + "/lines").count() == 0
+    assert spark.read.text(scratch_dir + "/lines").count() == 0
     assert incremental.incremental_trade_signals(before, scratch_dir + "/days").count() == 2
     assert incremental.incremental_trade_signals(after, scratch_dir + "/days").count() == 2
     assert incremental.incremental_trade_signals(after, scratch_dir + "/days", again=True).count() == 0
@@ -88,6 +89,14 @@ def test_malformed_messages_are_no_trades(spark):
     assert dict(map(tuple, report.collect())) == {"untyped": 2, "quote": 1, "null": 1}
 
 
+def test_signals_of_the_first_half_hour_are_marked(spark):
+    noon = int(NOON.timestamp())
+    rows = [(noon + 9000 + at, "BUY") for at in (-30, 0, 30, 1800, 1830, 86_400, 86_430)]
+    signals = spark.createDataFrame(rows, "at long, signal string").selectExpr("timestamp_seconds(at) AS window_end", "signal")
+    found = review.session_open_signals(signals).orderBy("window_end").collect()
+    assert [row.at_open for row in found] == [False, False, True, True, False, False, True]
+
+
 def test_outcomes_compare_with_the_next_separate_window(spark):
     rows = [("AAPL", 0, 1.0), ("GOOG", 0, 1.0), ("AAPL", 30, 3.0), ("GOOG", 30, 3.0), ("AAPL", 70, 5.0)]
     found = {(row.window_end.minute, row.window_end.second): row for row in review.signal_outcomes(trades(spark, *rows)).collect()}

@@ -11,7 +11,7 @@ import pytest
 
 from pairtrend import jobs
 from pairtrend.plans.review import signal_revisions
-from pairtrend.plans.selection import peer_correlations, strategy_backtest
+from pairtrend.plans.selection import peer_correlations, strategy_backtest, strategy_overlaps
 from pairtrend.plans.signals import trade_signals
 from pairtrend.sources import tables
 from pairtrend.sources.csv_lines import read_trade_stream
@@ -28,7 +28,7 @@ def priced(trades):
             and row.price is not None and 0 < row.price < math.inf]
 
 
-def backtest(signals, trades, strategies):
+def backtest(signals, trades, strategies, held=None):
     fills = defaultdict(list)
     for row in trades:
         fills[row.symbol].append((row.ts, row.trade_id, row.price))
@@ -37,13 +37,15 @@ def backtest(signals, trades, strategies):
         own = sorted((row.window_end, row.signal) for row in signals if row.strategy_id == strategy.strategy_id)
         opened, trips, wins, growth = None, 0, 0, 1.0
         for end, signal in own:
-            price = min((fill for fill in fills[strategy.target] if fill[0] >= end), default=(None,) * 3)[2]
+            at, _, price = min((fill for fill in fills[strategy.target] if fill[0] >= end), default=(None,) * 3)
             if price is None:
                 continue
             if signal == "BUY" and opened is None:
-                opened = price
+                opened, since = price, at
             elif signal == "SELL" and opened is not None:
                 trips, wins, growth, opened = trips + 1, wins + (price > opened), growth * price / opened, None
+                if held is not None:
+                    held[strategy.strategy_id].append((since, at))
         found[strategy.strategy_id] = (len(own), trips, wins, pytest.approx(growth))
     return found
 
@@ -60,11 +62,31 @@ def test_backtest_of_stored_trades(spark, data_dir, folder):
     assert sum(trips for _, trips, _, _ in out.values()) > 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_overlaps_of_stored_trades(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    held = defaultdict(list)
+    strategies = tables.strategies(spark, root).orderBy("strategy_id").collect()[:25]
+    backtest(jobs.strategy_signals(spark, root).collect(), priced(tables.trade_history(spark, root)), strategies, held)
+    expected = {}
+    for a in strategies:
+        for b in strategies:
+            times = [min(x[1], y[1]) - max(x[0], y[0]) for x in held[a.strategy_id] for y in held[b.strategy_id]]
+            shared = sum(time.total_seconds() for time in times if time > dt.timedelta(0))
+            if a.strategy_id < b.strategy_id and shared:
+                alone = [sum((y - x).total_seconds() for x, y in held[one.strategy_id]) for one in (a, b)]
+                expected[a.strategy_id, b.strategy_id] = (a.target == b.target, *map(pytest.approx, (shared, *alone)))
+    known = {row.strategy_id for row in strategies}
+    out = {tuple(row[:2]): tuple(row[2:]) for row in jobs.strategy_overlaps(spark, root).collect()}
+    assert {pair: row for pair, row in out.items() if set(pair) <= known} == expected and expected
+
+
 def test_backtest_without_trades_or_signals(spark):
     strategies = spark.createDataFrame([(1, "A", ["A", "B"], 60, 30)], STRATEGIES)
     nothing = spark.createDataFrame([], TRADES)
     assert [tuple(row) for row in strategy_backtest(nothing, strategies).collect()] == [(1, 0, 0, 0, 1.0)]
     assert peer_correlations(nothing, strategies).collect() == []
+    assert strategy_overlaps(nothing, strategies).collect() == []
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
