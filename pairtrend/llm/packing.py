@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairtrend.llm.storage import broadcast_up_to, id_and_text, stored
-from pairtrend.llm.tokens import TOGETHER, encoder
+from pairtrend.llm.tokens import encoder
 from pairtrend.llm.words import slices
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
@@ -61,7 +61,7 @@ def pieces(documents: DataFrame, tokenizer: str, length: int = 2048, end: int =
     32-bit numbers.  An empty text is one piece holding ``end`` alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=TOGETHER):
+        for batch in slices(batches):
             ids, starts = encoder(tokenizer).encode(batch.column("text"), end)
             sizes = np.diff(starts)
             counts = -(-sizes // length)

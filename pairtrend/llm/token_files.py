@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairtrend.llm.storage import id_and_text
-from pairtrend.llm.tokens import TOGETHER, encoder
+from pairtrend.llm.tokens import encoder
 from pairtrend.llm.words import slices
 
 BLOCK = 256
@@ -99,7 +99,7 @@ def write_token_file(documents: DataFrame, tokenizer: str, path: str, end: int)
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for segment, batch in enumerate(slices(batches, most=TOGETHER)):
+        for segment, batch in enumerate(slices(batches)):
             ids, starts = encoder(tokenizer).encode(batch.column("text"), end)
             row = {"part": part, "segment": segment, "n_ids": len(ids),
                    "doc_ids": batch.column("doc_id").to_pylist(), "sizes": np.diff(starts),

@@ -14,9 +14,7 @@ from tokenizers import Tokenizer
 
 from pairtrend.llm.words import split_words
 
-_CACHED_WORDS = 400_000
-#: Bytes of text that are best encoded together.
-TOGETHER = 4 << 20
+_CACHED_WORDS = 200_000
 #: Letters followed by marks that never join them in one token.
 _LETTERS_MARKS = re.compile(r"([^\W\d_]+)([,.;:!?$%&*#|)\]}\"]+)")
 _SAMPLES = ("a b", "Lower UPPER, mixed.", "straße Été; fin", "x1 y22!")

@@ -14,17 +14,21 @@ import pyarrow.compute as pc
 import xxhash
 
 WORD = r"[^\x20\x09-\x0D]+"
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``most`` bytes of text, or a single longer one."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about 4 MB of text, or a single longer one.
+
+    What Arrow no longer uses goes back to the system after each, as workers live on.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // most
+        part = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
         edges = np.flatnonzero(np.diff(part, prepend=-1)).tolist() + [batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, pa.Array, np.ndarray]:
