@@ -30,22 +30,66 @@ _CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column], first: int) -> Column:
+    """What ``merge`` makes of each entry of a list of integers and all before it.
+
+    SQL functions copy a list to add an entry, so entries are merged in blocks of about
+    the square root of their number, and then the blocks.
+    """
+    def along(some: Column) -> Column:
+        return F.aggregate(some, F.array().cast("array<int>"), lambda found, one: F.concat(
+            found, F.array(merge(F.coalesce(F.get(found, F.size(found) - 1), F.lit(first)), one))))
+
+    def joined(blocks: Column) -> Column:
+        ends = F.concat(F.array(F.lit(first)), along(F.transform(blocks, lambda block: F.element_at(block, -1))))
+        return F.flatten(F.zip_with(blocks, F.slice(ends, F.lit(1), F.size(blocks)), lambda block, before: F.transform(
+            block, lambda one: merge(before, one))))
+
+    def in_blocks(every: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(every))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(every), size)
+        return F.when(F.size(every) > 0, _let(F.transform(starts, lambda at: along(F.slice(every, at, size))), joined)).otherwise(
+            F.array().cast("array<int>"))
+
+    return _let(values, in_blocks)
+
+
 def _spans(text: Column, pattern: str, likely: Column) -> Column:
     """All matches with their code point offsets and up to 30 characters before."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    both = F.zip_with(values, F.split(text, pattern, -1), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+    both = F.zip_with(values, F.split(text, pattern, -1), lambda value, gap: F.struct(
+        value.alias("value"), F.char_length(gap).alias("gap"), F.right(gap, F.lit(30)).alias("before")))
+
+    def placed(matches: Column) -> Column:
+        ends = running(F.transform(matches, lambda one: one["gap"] + F.char_length(one["value"])), lambda x, y: x + y, 0)
+        return F.zip_with(matches, ends, lambda one, end: F.struct(
+            (end - F.char_length(one["value"])).alias("start"), end.alias("end"), one["value"], one["before"]))
+
+    found = _let(F.filter(both, lambda one: one["value"].isNotNull()), placed)
+    return F.when(likely, found).otherwise(F.array().cast(_SPAN))
+
+
+def spans_apart(spans: Column, taken: Column) -> Column:
+    """The ``spans`` that share no character with any ``taken`` one, in order."""
+    last = 2 ** 31 - 1
+    marked = F.transform(taken, lambda one: F.struct(one["start"], one["end"], F.lit(None).cast("string").alias("value"),
+                                                     F.lit(None).cast("string").alias("before")))
 
-    def add(state: Column, one: Column) -> Column:
-        start = state["at"] + F.char_length(one["gap"])
-        end = start + F.char_length(one["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), one["value"].alias("value"),
-                        F.right(one["gap"], F.lit(30)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+    def alone(every: Column) -> Column:
+        ends = F.transform(every, lambda one: F.when(one["value"].isNull(), one["end"]).otherwise(0))
+        starts = F.transform(F.reverse(every), lambda one: F.when(one["value"].isNull(), one["start"]).otherwise(last))
+        near = F.zip_with(running(ends, F.greatest, 0), F.reverse(running(starts, F.least, last)),
+                          lambda end, start: F.struct(end.alias("end"), start.alias("start")))
+        return F.filter(F.zip_with(every, near, lambda one, other: F.when(
+            one["value"].isNotNull() & (other["end"] <= one["start"]) & (one["end"] <= other["start"]), one)), F.isnotnull)
 
-    none = F.array().cast(_SPAN)
-    found = F.aggregate(F.filter(both, lambda x: x["value"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    return F.when(likely, found).otherwise(none)
+    return F.when((F.size(spans) == 0) | (F.size(taken) == 0), spans).otherwise(
+        _let(F.sort_array(F.concat(marked, spans)), alone))
 
 
 def _digits(value: Column) -> Column:
@@ -116,7 +160,7 @@ def labeler_weights(counts: dict[str, int], rounds: int = 60) -> tuple[float, li
 
 
 def _features(value: Column, before: Column, said: Column) -> Column:
-    shape = F.regexp_replace(F.regexp_replace(F.left(value, F.lit(200)), "[0-9]+", "9"), r"\p{L}+", "a")
+    shape = F.regexp_replace(F.regexp_replace(value, "[0-9]+", "9"), r"\p{L}+", "a")
     word = F.lower(F.regexp_extract(before, r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
     size = F.least(F.char_length(_digits(value)), F.lit(20)).cast("string")
     return F.transform(F.array(F.concat(F.lit("shape "), shape), F.concat(F.lit("word "), word),
@@ -143,9 +187,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     found = id_and_text(documents).select(
         "doc_id", *strict, _spans(text, _CANDIDATE, text.rlike("[0-9@]")).alias("other"))
 
-    def apart(one: Column) -> Column:
-        return ~F.exists(F.concat(*[F.col(kind) for kind in STRICT]),
-                         lambda x: (x["start"] < one["end"]) & (one["start"] < x["end"]))
+    taken = F.concat(*[F.col(kind) for kind in STRICT])
 
     def described(one: Column) -> Column:
         said = F.concat(*votes(one["value"], one["before"]))
@@ -153,7 +195,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
                         _features(one["value"], one["before"], said).alias("features"))
 
     found = stored(found.select("doc_id", *[bare(F.col(kind)).alias(kind) for kind in STRICT],
-                                F.transform(F.filter("other", apart), described).alias("other")), "spans")
+                                F.transform(spans_apart(F.col("other"), taken), described).alias("other")), "spans")
     candidates = found.select(F.explode("other").alias("one")).select("one.votes", "one.features")
     prior, weights = labeler_weights(dict(map(tuple, candidates.groupBy("votes").count().collect())))
     odds = F.lit(prior)

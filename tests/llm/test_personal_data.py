@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pairtrend.llm import personal_data
 from tests.llm.samples import frame
@@ -51,6 +52,14 @@ def test_strict_kinds_agree_with_python_patterns(spark):
     assert personal_data.personal_data(frame(spark, [])).count() == 0
 
 
+def test_texts_with_very_many_numbers_take_seconds(spark):
+    text = " ".join(f"10.0.{i % 256}.1 {i}" for i in range(50_000))
+    began = time.monotonic()
+    found = personal_data.personal_data(frame(spark, [(1, text, None, None, None, None, None)])).first()
+    assert time.monotonic() - began < 90
+    assert [tuple(span) for span in found.ip] == [m.span() for m in re.finditer(r"10\.0\S+", text)]
+
+
 def test_votes_of_reliable_labelers_weigh_more():
     # The first two labelers agree; the third says yes and no at random.
     counts = {"111": 50, "110": 50, "001": 50, "000": 50, "1-1": 5, "-01": 5}
