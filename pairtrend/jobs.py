@@ -16,7 +16,7 @@ from pairtrend.config import DEFAULTS, job_folder
 from pairtrend.functions import timefns
 from pairtrend.operators import aggregates, filters, joins, previous, trades as trade_ops, windows
 from pairtrend.plans import signals as signal_plans
-from pairtrend.plans import approx, incremental, ingest, legs, review, selection, sinks, strategies, summaries
+from pairtrend.plans import approx, incremental, ingest, legs, prices, review, selection, sinks, strategies, summaries
 from pairtrend.sources import csv_lines, feed, tables
 
 
@@ -343,3 +343,23 @@ def strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
 def strategy_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """How long each two configured strategies hold positions at the same time."""
     return selection.strategy_overlaps(tables.trade_history(spark, root), tables.strategies(spark, root))
+
+
+def walk_forward_test(spark: SparkSession, root: str) -> DataFrame:
+    """What following the best strategy so far would have earned each day."""
+    return selection.walk_forward_test(tables.trade_history(spark, root), tables.strategies(spark, root))
+
+
+def trading_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What trading each symbol of the feed costs, by day."""
+    return prices.trading_costs(tables.feed_messages(spark, root))
+
+
+def predicted_moves(spark: SparkSession, root: str) -> DataFrame:
+    """The learnt chance of the target rising after each standard signal."""
+    return review.predicted_moves(tables.trade_history(spark, root))
+
+
+def suspect_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Stored trades priced far off their neighbours."""
+    return prices.suspect_trades(tables.trade_history(spark, root))

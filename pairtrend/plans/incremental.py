@@ -57,6 +57,14 @@ def trade_days(trades: DataFrame, symbols: Sequence[str] = DEFAULTS.symbols) ->
     return sorted(r["day"] for r in days.collect())
 
 
+def new_trades(trades: DataFrame, runs: dict[dt.date, bool]) -> DataFrame:
+    """Trades from the first day on that broke off, else after the last finished day."""
+    if not runs:
+        return trades
+    start = min((day for day, finished in runs.items() if not finished), default=max(runs) + dt.timedelta(days=1))
+    return trades.where(F.col("ts") >= F.timestamp_seconds(F.lit((start - dt.date(1970, 1, 1)).days * 86_400)))
+
+
 def run_day(trades: DataFrame, day: dt.date, folder: str, target: str = DEFAULTS.target,
             symbols: Sequence[str] = DEFAULTS.symbols,
             window_seconds: int = DEFAULTS.window_seconds,
@@ -116,14 +124,17 @@ def read_signals(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_trade_signals(trades: DataFrame, folder: str, again: bool = False, **params) -> DataFrame:
     """Run the days of ``trades`` that ``folder`` lacks, in order; returns the signal table.
 
-    With ``again`` every day runs, also those that an earlier call has done.
+    Only trades after the last finished day are read, and those of days that broke
+    off.  With ``again`` every day runs, also those that an earlier call has done:
+    use it when trades of earlier days were added.
     """
     spark = trades.sparkSession
-    days = trade_days(trades, params.get("symbols", DEFAULTS.symbols))
+    symbols = params.get("symbols", DEFAULTS.symbols)
     if again:
-        _mark(spark, folder, False, *days)
-    done = {row.day for row in read_covered(spark, f"{folder}/runs", RUNS_DDL).where("finished").collect()}
-    for day in days:
+        _mark(spark, folder, False, *trade_days(trades, symbols))
+    runs = {row.day: row.finished for row in read_covered(spark, f"{folder}/runs", RUNS_DDL).collect()}
+    done = {day for day, finished in runs.items() if finished}
+    for day in trade_days(new_trades(trades, runs), symbols):
         if day not in done:
             run_day(trades, day, folder, **params)
     return read_signals(trades.sparkSession, folder)

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairtrend.config import DEFAULTS
+from pairtrend.config import DEFAULTS, job_folder
 from pairtrend.functions.exact import greater
-from pairtrend.functions.timefns import utc_day
+from pairtrend.functions.timefns import MICROS_PER_DAY, floor_div, utc_day
+from pairtrend.operators.previous import day_bucket
 from pairtrend.plans.signals import leg_windows, signals_from_legs, trade_signals
 from pairtrend.sources import feed
 
 
-def signal_outcomes(trades: DataFrame, window_seconds: int = DEFAULTS.window_seconds,
-                    slide_seconds: int = DEFAULTS.slide_seconds, **params) -> DataFrame:
+def _followed(trades: DataFrame, window_seconds: int, slide_seconds: int, **params) -> DataFrame:
     """Each signal with the target's mean in the next window that shares no trade with it.
 
-    ``as_expected`` says whether the target rose after a BUY or fell after a
-    SELL; it is null if the target did not trade then or a mean is NaN.
+    ``rose`` and ``fell`` compare the two means; they are null if one is missing or NaN.
     """
     if window_seconds % slide_seconds:
         raise ValueError("windows follow one another only if the slide divides them")
@@ -26,12 +25,61 @@ def signal_outcomes(trades: DataFrame, window_seconds: int = DEFAULTS.window_sec
     following = legs.where("target IS NOT NULL").select(
         (F.col("k") - window_seconds // slide_seconds).alias("k"), F.col("target").alias("next"))
     now, then = F.col("leg"), F.col("next")
-    rose = greater(then["d"], then["x"], now["d"], now["x"])
-    fell = greater(now["d"], now["x"], then["d"], then["x"])
     known = then.isNotNull() & ~F.isnan(then["d"]) & ~F.isnan(now["d"])
-    return signals.join(following, "k", "left").select(
-        "window_start", "window_end", "signal", "target_avg", then["d"].alias("next_target_avg"),
-        F.when(known, F.when(F.col("signal") == "BUY", rose).otherwise(fell)).alias("as_expected"))
+    return signals.join(following, "k", "left").withColumns({
+        "next_target_avg": then["d"], "rose": F.when(known, greater(then["d"], then["x"], now["d"], now["x"])),
+        "fell": F.when(known, greater(now["d"], now["x"], then["d"], then["x"]))})
+
+
+def signal_outcomes(trades: DataFrame, window_seconds: int = DEFAULTS.window_seconds,
+                    slide_seconds: int = DEFAULTS.slide_seconds, **params) -> DataFrame:
+    """Each signal with the target's mean in the next window that shares no trade with it.
+
+    ``as_expected`` says whether the target rose after a BUY or fell after a
+    SELL; it is null if the target did not trade then or a mean is NaN.
+    """
+    return _followed(trades, window_seconds, slide_seconds, **params).select(
+        "window_start", "window_end", "signal", "target_avg", "next_target_avg",
+        F.when(F.col("signal") == "BUY", F.col("rose")).otherwise(F.col("fell")).alias("as_expected"))
+
+
+def _move(now: str, before: str) -> Column:
+    """Which of seven sizes a relative change has, from large falls to large rises; 0 if unknown."""
+    change = F.try_divide(F.col(now), F.col(before)) - 1
+    cuts = (-0.003, -0.001, -0.0001, 0.0001, 0.001, 0.003)
+    size = sum(((change > cut).cast("int") for cut in cuts), F.lit(1))
+    return F.when(change.isNotNull() & ~F.isnan(change) & (F.abs(change) < float("inf")), size).otherwise(0)
+
+
+def predicted_moves(trades: DataFrame, window_seconds: int = DEFAULTS.window_seconds,
+                    slide_seconds: int = DEFAULTS.slide_seconds, prior_rows: int = 50, **params) -> DataFrame:
+    """How likely the target rises after each signal's window, learnt from earlier days.
+
+    ``p_up`` is the share of rises after earlier windows with the same signal and
+    changes of target and peers of similar size, drawn towards the share of all
+    earlier rises as if ``prior_rows`` more rows had it.  A day learns from outcomes
+    known at its start; days without any are left out.
+    """
+    spark, path = trades.sparkSession, job_folder(trades.sparkSession, "signal_moves")
+    finite = F.abs("target_avg") < float("inf"), F.abs("next_target_avg") < float("inf")
+    case = (_move("target_avg", "target_prev") * 8 + _move("peer_avg", "peer_prev")) * 2 + (F.col("signal") == "BUY").cast("int")
+    (_followed(trades, window_seconds, slide_seconds, **params).where(F.col("rose").isNotNull() & finite[0] & finite[1])
+     .select("window_start", "window_end", "signal", "rose", case.alias("case"), day_bucket(F.col("window_end")).alias("day"))
+     .write.parquet(path))
+    rows = spark.read.schema("window_start timestamp, window_end timestamp, signal string, rose boolean, case int, day long").parquet(path)
+    # An outcome is known when the next window ends, and is learnt from the next midnight on.
+    known = floor_div(F.unix_micros("window_end") + window_seconds * 1_000_000 - 1, MICROS_PER_DAY) + 1
+    learnt = rows.groupBy("case", known.alias("day")).agg(F.count("*").alias("n"), F.count_if("rose").alias("ups"))
+    asked = rows.select("case", "day", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("ups")).distinct()
+    # Case -1 stands for all cases together.
+    sums = (learnt.union(asked).withColumn("case", F.explode(F.array("case", F.lit(-1))))
+            .groupBy("case", "day").agg(F.sum("n").alias("n"), F.sum("ups").alias("ups")))
+    so_far = Window.partitionBy("case").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    sums = sums.select("case", "day", F.sum("n").over(so_far).alias("n"), F.sum("ups").over(so_far).alias("ups"))
+    every = sums.where("case = -1 AND n > 0").select("day", (F.col("ups") / F.col("n")).alias("share"))
+    chance = (F.col("ups") + prior_rows * F.col("share")) / (F.col("n") + prior_rows)
+    return rows.join(sums, ["case", "day"]).join(every, "day").select(
+        "window_start", "window_end", "signal", "rose", chance.alias("p_up"))
 
 
 def session_open_signals(signals: DataFrame, opens: str = "14:30", minutes: int = 30) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairtrend.config import DEFAULTS, job_folder
-from pairtrend.functions.timefns import floor_div
+from pairtrend.functions.timefns import floor_div, utc_day
 from pairtrend.operators.aggregates import symbol_windows
 from pairtrend.operators.previous import carry_previous, day_bucket
 from pairtrend.operators.windows import pane_of
@@ -132,3 +132,41 @@ def strategy_overlaps(trades: DataFrame, strategies: DataFrame, span_seconds: in
     return shared.join(side(total, "a"), "a_strategy_id").join(side(total, "b"), "b_strategy_id").select(
         F.col("a_strategy_id").alias("strategy_a"), F.col("b_strategy_id").alias("strategy_b"),
         (F.col("a_target") == F.col("b_target")).alias("same_target"), "shared_seconds", "a_seconds", "b_seconds")
+
+
+def walk_forward_test(trades: DataFrame, strategies: DataFrame) -> DataFrame:
+    """What following the strategy that has grown most so far would have earned each day.
+
+    Growths multiply the closing over the opening prices of positions of
+    ``strategy_backtest``.  For each UTC day that opens positions, ``past_growth`` takes
+    those closed on earlier days and ``day_growth`` those opened that day, both of the
+    chosen strategy; ``mean_growth`` is the latter over all strategies.  Of growths that
+    differ by a billionth at most, the smallest id is chosen.
+    """
+    spark, path = trades.sparkSession, job_folder(trades.sparkSession, "closed_positions")
+    _trips(trades, strategies)[1].select(
+        "strategy_id", utc_day(F.col("opened.ts")).alias("opened"), utc_day(F.col("closed.ts")).alias("closed"),
+        (F.col("closed.price") / F.col("opened.price")).alias("growth")).write.parquet(path)
+    trips = spark.read.schema("strategy_id long, opened date, closed date, growth double").parquet(path)
+    ids = strategies.select("strategy_id")
+    # Every strategy starts at 1.0 when the first position closes, and keeps each growth until its next closing.
+    ends = trips.agg(F.min("closed").alias("first"), F.max("opened").alias("last"))
+    start = ids.join(F.broadcast(ends.withColumn("one", F.lit(1))), F.col("one") == 1).select(
+        "strategy_id", F.col("first").alias("day"), F.lit(1.0).alias("growth"))
+    series = Window.partitionBy("strategy_id").orderBy("day")
+    grown = (trips.select("strategy_id", F.col("closed").alias("day"), "growth").union(start)
+             .groupBy("strategy_id", "day").agg(F.product("growth").alias("growth"))
+             .select("strategy_id", "day", F.lead("day").over(series).alias("next"),
+                     F.product("growth").over(series.rowsBetween(Window.unboundedPreceding, 0)).alias("past_growth"))
+             .join(F.broadcast(ends.select("last", F.lit(1).alias("one"))), F.col("one") == 1)
+             .withColumn("until", F.coalesce("next", "last")).where("day < until")
+             .select("strategy_id", "past_growth", F.explode(F.sequence(F.date_add("day", 1), "until")).alias("day")))
+    largest = grown.groupBy("day").agg(F.max("past_growth").alias("largest"))
+    chosen = (grown.join(largest, "day").where(F.col("past_growth") >= F.col("largest") * (1 - 1e-9))
+              .groupBy("day").agg(F.min(F.struct("strategy_id", "past_growth")).alias("best")).select("day", "best.*"))
+    opened = trips.groupBy("strategy_id", F.col("opened").alias("day")).agg(F.product("growth").alias("day_growth"))
+    count = ids.agg(F.count("*").alias("strategies"), F.lit(1).alias("one"))
+    means = (opened.groupBy("day").agg(F.sum(F.col("day_growth") - 1).alias("gain")).join(F.broadcast(count), F.col("one") == 1)
+             .select("day", (1 + F.col("gain") / F.col("strategies")).alias("mean_growth")))
+    return chosen.join(means, "day").join(opened, ["strategy_id", "day"], "left").select(
+        "day", "strategy_id", "past_growth", F.coalesce("day_growth", F.lit(1.0)).alias("day_growth"), "mean_growth")

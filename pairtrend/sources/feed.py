@@ -22,7 +22,6 @@ FEED_TRADE_COLUMNS = ("msg_id", "received_at", "symbol", "trade_id", "price", "s
 
 
 MEMBERS = ("type", "symbol", "trade_id", "price", "size", "exchange", "ts")
-MEMBERS_DDL = ", ".join(f"{m}: variant" for m in MEMBERS)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -38,7 +37,7 @@ def _string(member: Column) -> Column:
     return F.when(_kind_of(member) == "STRING", F.try_variant_get(member, "$", "string"))
 
 
-def _parse(messages: DataFrame, value: str) -> DataFrame:
+def _parse(messages: DataFrame, value: str, members: tuple[str, ...] = MEMBERS) -> DataFrame:
     """Parse each message once into its known members, kept as VARIANTs.
 
     A text is an object when it parsed with a known member; texts without one
@@ -51,11 +50,12 @@ def _parse(messages: DataFrame, value: str) -> DataFrame:
     # kind or the symbol) then read its output column, instead of Catalyst
     # pushing them below the parse and re-parsing the text once per reference.
     alone = F.concat(F.lit("["), F.col(value), F.lit("]"))
-    elements = F.from_json(alone, f"array<struct<{MEMBERS_DDL}>>", STRICT_JSON)
+    fields = ", ".join(f"{m}: variant" for m in members)
+    elements = F.from_json(alone, f"array<struct<{fields}>>", STRICT_JSON)
     only = F.when(F.size(elements) == 1, elements[0])
     parsed = messages.select("*", F.inline(F.array(F.struct(only.alias("_j")))))
     has_member = F.lit(False)
-    for m in MEMBERS:
+    for m in members:
         has_member = has_member | F.col(f"_j.{m}").isNotNull()
     full_check = F.coalesce(
         F.schema_of_variant(F.try_parse_json(alone)).startswith("ARRAY<OBJECT<")
@@ -115,6 +115,20 @@ def feed_trades(messages: DataFrame, symbols: tuple[str, ...] | None = None) ->
     return typed.select(*FEED_TRADE_COLUMNS)
 
 
+def trades_and_quotes(messages: DataFrame) -> DataFrame:
+    """Usable trades and quotes: ``msg_id``, ``symbol``, ``ts`` and either ``price`` or ``bid`` and ``ask``.
+
+    A trade needs a price above 0, a quote a bid above 0 that does not exceed its ask.
+    """
+    out = _parse(messages, "value", ("type", "symbol", "ts", "price", "bid_price", "ask_price")).where("_is_object")
+    price, bid, ask = (_typed(F.col(f"_j.{m}"), NUMERIC_TYPES, "double") for m in ("price", "bid_price", "ask_price"))
+    kind = _string(F.col("_j.type"))
+    typed = out.select("msg_id", _string(F.col("_j.symbol")).alias("symbol"), parse_feed_time(_string(F.col("_j.ts"))).alias("ts"),
+                       F.when(kind == "trade", price).alias("price"), F.when(kind == "quote", bid).alias("bid"),
+                       F.when(kind == "quote", ask).alias("ask"))
+    return typed.where("symbol IS NOT NULL AND ts IS NOT NULL AND (price > 0 OR (bid > 0 AND bid <= ask))")
+
+
 def feed_quality_report(messages: DataFrame) -> DataFrame:
     """Number of messages of each kind, to watch feed health."""
     return with_message_fields(messages).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from pairtrend.plans import incremental
 from pairtrend.plans.signals import trade_signals
@@ -45,3 +48,16 @@ def test_a_day_that_broke_off_runs_again(spark, data_dir, scratch_dir, monkeypat
     monkeypatch.setattr(incremental, "_write", write)
     got = incremental.incremental_trade_signals(trades, scratch_dir).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in trade_signals(trades).collect()], key=[1])
+
+
+def test_a_later_call_reads_only_trades_of_new_days(spark, data_dir, scratch_dir):
+    trades = trade_history(spark, f"{data_dir}/sf0.001")
+    days = incremental.trade_days(trades)
+    incremental.incremental_trade_signals(trades.where(F.col("ts") < F.lit(days[2])), scratch_dir)
+    runs = {row.day: row.finished for row in incremental.read_covered(
+        spark, f"{scratch_dir}/runs", incremental.RUNS_DDL).collect()}
+    assert sorted(runs) == days[:2]
+    plan = incremental.new_trades(trades, runs)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(ts", plan)
+    got = incremental.incremental_trade_signals(trades, scratch_dir).collect()
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in trade_signals(trades).collect()], key=[1])
