@@ -76,7 +76,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     strict = list(personal_data.STRICT)
     return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in strict],
                         F.sha2(personal_data.span_text(strict).cast("binary"), 256).alias("base_sha256"),
-                        personal_data.span_text([*strict, "other"]).alias("spans"))
+                        personal_data.span_text([*strict, "other", "name"]).alias("spans"))
 
 
 def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:

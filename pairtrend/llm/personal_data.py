@@ -1,17 +1,20 @@
 """Finding personal data in texts with SQL functions alone.
 
 Electronic addresses, network addresses, card and phone numbers have strict forms
-and are found by pattern.  Other words with digits or an at sign are candidates:
-labelers (patterns, word lists and the words before) vote on each, expectation
-maximisation estimates how far each labeler can be trusted from how they agree
-over the whole corpus, and a naive Bayes classifier learns from the weighted votes
-which candidates are personal, also where few labelers say anything.
+and are found by pattern.  Other words with digits or an at sign are candidates, and so
+are capitalised words that a list of names and places knows, that end like a street or
+that follow words such as "my name is".  Labelers (patterns, word lists and the words
+before) vote on each, expectation maximisation estimates how far each labeler can be
+trusted from how they agree over the whole corpus, and a naive Bayes classifier learns
+from the weighted votes which candidates are personal, also where few labelers say
+anything.  Numbers and names are judged apart, each by labelers of its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,26 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
+#: Common given names of English, German, French and Spanish speakers.
+GIVEN_NAMES = (
+    "Alexander", "Alice", "Andrea", "Andrew", "Angela", "Anna", "Anne", "Anthony", "Antoine", "Antonio", "Barbara",
+    "Carlos", "Carmen", "Catherine", "Charles", "Christian", "Christine", "Claudia", "Daniel", "David", "Diego",
+    "Elena", "Elizabeth", "Emily", "Emma", "Fernando", "Francisco", "François", "Friedrich", "George", "Hans", "Heinrich",
+    "Helen", "Isabel", "Isabelle", "Jacques", "James", "Javier", "Jean", "Jennifer", "Jessica", "Johannes", "John", "José",
+    "Joseph", "Juan", "Julia", "Jürgen", "Karen", "Karl", "Katharina", "Klaus", "Laura", "Linda", "Louise", "Lucía", "Luis",
+    "Manuel", "Margaret", "María", "Maria", "Marie", "Martin", "Mary", "Matthew", "Michael", "Miguel", "Monika", "Nathalie",
+    "Nicolas", "Olivia", "Pablo", "Patricia", "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Rachel", "Richard", "Robert",
+    "Sabine", "Samuel", "Sandra", "Sarah", "Sophie", "Stefan", "Stephen", "Susan", "Thomas", "Ursula", "William", "Wolfgang")
+#: Large cities where these languages are spoken.
+PLACES = (
+    "Barcelona", "Berlin", "Bogotá", "Bordeaux", "Boston", "Brussels", "Buenos Aires", "Chicago", "Dublin", "Frankfurt",
+    "Geneva", "Hamburg", "Houston", "Köln", "Lima", "London", "Los Angeles", "Lyon", "Madrid", "Manchester", "Marseille",
+    "Melbourne", "Mexico City", "Montréal", "München", "New York", "Paris", "San Francisco", "Santiago", "Seattle", "Sevilla",
+    "Stuttgart", "Sydney", "Toronto", "Toulouse", "Valencia", "Vienna", "Wien", "Zürich")
+_STREET = r"(?:\p{Lu}\p{L}*(?:straße|strasse|gasse)|\p{Lu}\p{L}*+ (?:Street|Road|Avenue|Lane))(?!\p{L})"
+_CALLED = ("name is", "called", "Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Dr", "Dr.", "Herr", "Frau", "Señor", "Señora", "Monsieur",
+           "Madame", "lives in", "born in", "heiße", "wohnt in", "llamo", "vive en", "appelle", "habite à")
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, however often it is named."""
@@ -134,6 +157,52 @@ def votes(value: Column, before: Column) -> list[Column]:
     ]
 
 
+def labeler_accuracies(counts: dict[str, int], rounds: int = 60) -> tuple[float, list[dict[str, float]]]:
+    """Like ``labeler_weights``, for labelers whose silence says nothing.
+
+    A list of names is silent about every place, so only the votes that labelers cast
+    count, and each is as often right when it says yes as when it says no.
+    """
+    size = len(next(iter(counts), ""))
+    prior, trust = 0.0, [1.5] * size
+    side = {"1": 1, "0": -1, "-": 0}
+    for _ in range(rounds if counts else 0):
+        right, cast, total = [1.5] * size, [2.0] * size, [1.0, 1.0]
+        for said, count in counts.items():
+            odds = prior + sum(weight * side[vote] for weight, vote in zip(trust, said))
+            chance = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+            total[0] += count * chance
+            total[1] += count * (1 - chance)
+            for i, vote in enumerate(said):
+                if vote != "-":
+                    cast[i] += count
+                    right[i] += count * (chance if vote == "1" else 1 - chance)
+        prior = math.log(total[0] / total[1])
+        trust = [math.log(yes / (all_ - yes)) for yes, all_ in zip(right, cast)]
+    return prior, [{"1": weight, "0": -weight, "-": 0.0} for weight in trust]
+
+
+def _one_of(words: Sequence[str]) -> str:
+    return "(?:" + "|".join(re.escape(word) for word in sorted(words, key=lambda word: (-len(word), word))) + ")"
+
+
+def name_pattern(names: Sequence[str], places: Sequence[str]) -> str:
+    """Capitalised words that begin with a listed one, end like a street or follow a word for being called."""
+    known = _one_of([*names, *places])
+    return (rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{known}(?![\p{{L}}\p{{N}}])|{_STREET}|(?<={_one_of(_CALLED)} )\p{{Lu}}\p{{L}}++)"
+            r"(?: \p{Lu}[\p{L}']++){0,3}")
+
+
+def name_votes(value: Column, before: Column, names: Sequence[str], places: Sequence[str]) -> list[Column]:
+    """What each labeler says of a possible name: "1" personal, "0" not, "-" nothing."""
+    return [
+        _vote(value.rlike(rf"^{_one_of(names)}(?!\p{{L}})")),
+        _vote(value.rlike(rf"^{_one_of(places)}(?!\p{{L}})|{_STREET}")),
+        _vote(before.rlike(rf"(?<!\p{{L}}){_one_of(_CALLED)} $"), before.rlike(r"(?i)\b(the|a|an|der|die|das|el|la|le|les) $")),
+        _vote(value.rlike(" "), ~value.rlike(" ") & before.rlike(r"(^|[.!?]\s+)$")),
+    ]
+
+
 def labeler_weights(counts: dict[str, int], rounds: int = 60) -> tuple[float, list[dict[str, float]]]:
     """Log odds of a candidate being personal: at first, and for each labeler's vote.
 
@@ -168,12 +237,33 @@ def _features(value: Column, before: Column, said: Column) -> Column:
                        lambda feature: F.pmod(F.xxhash64(feature), F.lit(_BUCKETS)).cast("int"))
 
 
-def personal_data(documents: DataFrame) -> DataFrame:
+def _personal(candidates: DataFrame, judge: Callable[[dict[str, int]], tuple[float, list[dict[str, float]]]],
+              ) -> Callable[[Column], Column]:
+    """Whether a candidate is personal, learnt from the ``votes`` and ``features`` of all of them."""
+    prior, weights = judge(dict(map(tuple, candidates.groupBy("votes").count().collect())))
+    odds = F.lit(prior)
+    for place, weight in enumerate(weights):
+        vote = F.substring("votes", place + 1, 1)
+        odds = odds + F.when(vote == "1", weight["1"]).when(vote == "0", weight["0"]).otherwise(weight["-"])
+    learnt = (candidates.withColumn("yes", 1 / (1 + F.exp(-odds))).select("yes", F.explode("features").alias("feature"))
+              .groupBy("feature").agg(F.sum("yes").alias("yes"), F.sum(1 - F.col("yes")).alias("no")).collect())
+    every = [sum(row.yes for row in learnt) + 1, sum(row.no for row in learnt) + 1]
+    usual = every[0] / sum(every)  # rare features are drawn towards what is usual, however rare one side is
+    log_odds = [0.0] * _BUCKETS
+    for row in learnt:
+        log_odds[row.feature] = math.log((row.yes + usual) / (row.no + 1 - usual)) - math.log(every[0] / every[1])
+    table = F.lit(log_odds)
+    return lambda one: F.aggregate(one["features"], F.lit(math.log(every[0] / every[1])),
+                                   lambda sum_, feature: sum_ + F.element_at(table, feature + 1)) > 0
+
+
+def personal_data(documents: DataFrame, names: Sequence[str] = GIVEN_NAMES, places: Sequence[str] = PLACES) -> DataFrame:
     """The spans of personal data in each text.
 
-    Returns ``doc_id``, ``email``, ``ip``, ``card``, ``phone`` and ``other``, each a
-    list of ``start`` and ``end`` in code points, the end exclusive.  ``other`` has
-    the candidates that the classifier takes for personal and that touch no span of
+    Returns ``doc_id``, ``email``, ``ip``, ``card``, ``phone``, ``other`` and ``name``,
+    each a list of ``start`` and ``end`` in code points, the end exclusive.  ``other``
+    has the words with digits or an at sign, and ``name`` the names of persons, places
+    and streets, that the classifier takes for personal and that touch no span of
     another kind.  Null texts are empty; rows without an id are left out; rows that
     repeat an id stay separate.
     """
@@ -184,37 +274,29 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
     strict = [matches(*form).alias(kind) for kind, form in STRICT.items()]
     bare = lambda spans: F.transform(spans, lambda x: F.struct(x["start"], x["end"]))
+    named = name_pattern(names, places)
     found = id_and_text(documents).select(
-        "doc_id", *strict, _spans(text, _CANDIDATE, text.rlike("[0-9@]")).alias("other"))
+        "doc_id", *strict, _spans(text, _CANDIDATE, text.rlike("[0-9@]")).alias("other"),
+        _spans(text, named, text.rlike(named)).alias("name"))
 
     taken = F.concat(*[F.col(kind) for kind in STRICT])
 
-    def described(one: Column) -> Column:
-        said = F.concat(*votes(one["value"], one["before"]))
-        return F.struct(one["start"], one["end"], said.alias("votes"),
-                        _features(one["value"], one["before"], said).alias("features"))
-
-    found = stored(found.select("doc_id", *[bare(F.col(kind)).alias(kind) for kind in STRICT],
-                                F.transform(spans_apart(F.col("other"), taken), described).alias("other")), "spans")
-    candidates = found.select(F.explode("other").alias("one")).select("one.votes", "one.features")
-    prior, weights = labeler_weights(dict(map(tuple, candidates.groupBy("votes").count().collect())))
-    odds = F.lit(prior)
-    for place, weight in enumerate(weights):
-        vote = F.substring("votes", place + 1, 1)
-        odds = odds + F.when(vote == "1", weight["1"]).when(vote == "0", weight["0"]).otherwise(weight["-"])
-    learnt = (candidates.withColumn("yes", 1 / (1 + F.exp(-odds))).select("yes", F.explode("features").alias("feature"))
-              .groupBy("feature").agg(F.sum("yes").alias("yes"), F.sum(1 - F.col("yes")).alias("no")).collect())
-    every = [sum(row.yes for row in learnt) + 1, sum(row.no for row in learnt) + 1]
-    log_odds = [0.0] * _BUCKETS
-    for row in learnt:
-        log_odds[row.feature] = math.log((row.yes + 0.5) / every[0]) - math.log((row.no + 0.5) / every[1])
-    table = F.lit(log_odds)
-
-    def personal(one: Column) -> Column:
-        return F.aggregate(one["features"], F.lit(math.log(every[0] / every[1])),
-                           lambda sum_, feature: sum_ + F.element_at(table, feature + 1)) > 0
-
-    return found.withColumn("other", bare(F.filter("other", personal)))
+    def described(labelers: Callable[[Column, Column], list[Column]]) -> Callable[[Column], Column]:
+        def describe(one: Column) -> Column:
+            said = F.concat(*labelers(one["value"], one["before"]))
+            return F.struct(one["start"], one["end"], said.alias("votes"),
+                            _features(one["value"], one["before"], said).alias("features"))
+        return describe
+
+    found = stored(found.select(
+        "doc_id", *[bare(F.col(kind)).alias(kind) for kind in STRICT],
+        F.transform(spans_apart(F.col("other"), taken), described(votes)).alias("other"),
+        F.transform(spans_apart(F.col("name"), F.concat(taken, F.col("other"))),
+                    described(lambda value, before: name_votes(value, before, names, places))).alias("name")), "spans")
+    for kind, judge in (("other", labeler_weights), ("name", labeler_accuracies)):
+        personal = _personal(found.select(F.explode(kind).alias("one")).select("one.votes", "one.features"), judge)
+        found = found.withColumn(kind, bare(F.filter(kind, personal)))
+    return found
 
 
 def span_text(kinds: list[str]) -> Column:

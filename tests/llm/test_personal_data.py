@@ -60,9 +60,31 @@ def test_texts_with_very_many_numbers_take_seconds(spark):
     assert [tuple(span) for span in found.ip] == [m.span() for m in re.finditer(r"10\.0\S+", text)]
 
 
+def test_names_and_places_are_found_by_lists_and_context(spark):
+    """All persons and places are made up."""
+    people = ["Anna Kowalke", "Peter Zandvoort", "María Quintero", "Thomas O'Fallon"]
+    texts = [f"yesterday {people[i % 4]} wrote that nothing had changed, number {i}." for i in range(40)]
+    texts += [f"my name is Xavor Blint and I live at Brunnenstraße, since {i} years." for i in range(20)]
+    texts += ["nothing here. Nobody is named. The Annals of Parishes.", "", None, "Anna" * 3000, "A" * 30_000, "Anna " * 5000]
+    data = [(i, text, None, None, None, None, None) for i, text in enumerate(texts)]
+    found = {row.doc_id: [texts[row.doc_id][a:b] for a, b in row.name] for row in personal_data.personal_data(frame(spark, data)).collect()}
+    assert all(found[i] == [people[i % 4]] for i in range(40))
+    assert all(found[i] == ["Xavor Blint", "Brunnenstraße"] for i in range(40, 60))
+    assert not any(found[i] for i in range(60, 65))
+    listed = personal_data.personal_data(frame(spark, data[:1] + [(1, "then Zorblax Vim left", *[None] * 5)]), names=["Zorblax"]).collect()
+    assert {row.doc_id: len(row.name) for row in listed} == {0: 0, 1: 1}
+
+
 def test_votes_of_reliable_labelers_weigh_more():
     # The first two labelers agree; the third says yes and no at random.
     counts = {"111": 50, "110": 50, "001": 50, "000": 50, "1-1": 5, "-01": 5}
     _, weights = personal_data.labeler_weights(counts)
     assert weights[0]["1"] > 2 > abs(weights[2]["1"])
     assert personal_data.labeler_weights({})[1] == []
+
+
+def test_silent_labelers_say_nothing_and_wrong_ones_lose_trust():
+    # The second labeler contradicts the two others that agree.
+    _, weights = personal_data.labeler_accuracies({"101": 40, "1-1": 40, "0-0": 30, "010": 30, "1--": 5})
+    assert weights[0]["1"] > 2 > 0 > weights[1]["1"] and weights[0]["-"] == 0
+    assert personal_data.labeler_accuracies({})[1] == []
