@@ -161,15 +161,22 @@ def near_copies(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     def place(batches):
         for batch in batches:
-            for row in range(batch.num_rows):
-                one = batch.slice(row, 1)
-                values = one.column("embedding")[0].values.to_numpy()
-                bits, repeats = one.column("planes")[0].as_py(), one.column("rounds")[0].as_py()
-                normal = np.random.default_rng(11).standard_normal((repeats, bits, len(values))) if bits else None
-                cells = (normal @ values > 0) @ (1 << np.arange(bits)) if bits else np.zeros(repeats, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [one.column("label").take(pa.array([0] * repeats)), one.column("item").take(pa.array([0] * repeats)),
-                     pa.array(range(repeats), pa.int32()), pa.array(cells.astype(np.int64))], ["label", "item", "round", "cell"])
+            sizes, bits, repeats = (column.to_numpy() for column in (
+                batch.column("embedding").value_lengths(), batch.column("planes"), batch.column("rounds")))
+            alike, which = np.unique(np.column_stack([sizes, bits, repeats]), axis=0, return_inverse=True)
+            for kind, (length, planes, rounds) in enumerate(alike.tolist()):
+                every = np.flatnonzero(which.ravel() == kind)
+                normal = np.random.default_rng(11).standard_normal((rounds * planes, length))
+                for start in range(0, len(every), 1024):
+                    rows = every[start:start + 1024]
+                    some = batch.take(pa.array(rows))
+                    values = some.column("embedding").flatten().to_numpy().reshape(len(rows), length)
+                    cells = (values @ normal.T > 0).reshape(len(rows), rounds, planes) @ (1 << np.arange(planes, dtype=np.int64))
+                    again = pa.array(np.repeat(np.arange(len(rows)), rounds))
+                    yield pa.RecordBatch.from_arrays(
+                        [some.column("label").take(again), some.column("item").take(again),
+                         pa.array(np.tile(np.arange(rounds, dtype=np.int32), len(rows))), pa.array(cells.ravel().astype(np.int64))],
+                        ["label", "item", "round", "cell"])
 
     cells = classes.join(plan, "label").mapInArrow(place, "label string, item long, round int, cell long")
     cells = stored(cells, "vector-cells")
