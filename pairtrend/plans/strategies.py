@@ -35,6 +35,16 @@ def strategy_symbols(strategies: DataFrame) -> DataFrame:
     return usable.select(*STRATEGY_KEYS, F.explode(F.array_distinct("symbols")).alias("symbol"))
 
 
+def per_strategy(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each row once for every strategy that subscribes its ``symbol``.
+
+    Strategies are settings and fit every task.  By its own estimates Spark may
+    broadcast the rows instead, as their compressed files look small, and then
+    joins all of them in the few tasks that read the strategies.
+    """
+    return rows.join(F.broadcast(subscriptions), "symbol")
+
+
 def common_pane_seconds(strategies: DataFrame) -> int:
     """Greatest width dividing every strategy's window and slide.
 
@@ -54,11 +64,10 @@ def strategy_legs(trades: DataFrame, strategies: DataFrame) -> DataFrame:
     subs = strategy_symbols(strategies)
     g = common_pane_seconds(strategies)
     valid = drop_null_trades(trades).select("symbol", "price", "ts").join(
-        subs.select("symbol").distinct(), "symbol", "left_semi")
+        F.broadcast(subs.select("symbol").distinct()), "symbol", "left_semi")
     panes = pane_summary(valid, g)
-    per_strategy = panes.join(subs, "symbol")
     k = window_indexes_of_pane(F.col("pane"), g, F.col("window_seconds"), F.col("slide_seconds"))
-    sw = (per_strategy.withColumn("k", F.explode(k))
+    sw = (per_strategy(panes, subs).withColumn("k", F.explode(k))
           .groupBy(*STRATEGY_KEYS, "k", "symbol").agg(*merge_summary()))
     sw = with_means(sw)
     legs = legs_from_symbol_windows(sw, F.col("symbol") == F.col("target"), keys=STRATEGY_KEYS)

@@ -31,7 +31,7 @@ from pairtrend.streaming.series import LEG_VALUES_DDL, PreviousValueStream, Wind
 from pairtrend.streaming.snapshots import write_batch
 from pairtrend.streaming.windowed import (
     Emitter, Windowing, WindowedStream, run_stream)
-from pairtrend.plans.strategies import strategy_symbols
+from pairtrend.plans.strategies import per_strategy, strategy_symbols
 
 FEED_DDL = "msg_id bigint, received_at timestamp, value string"
 LINES_DDL = "line_id bigint, file_name string, line_no int, value string"
@@ -188,7 +188,8 @@ def stream_strategy_signals(spark: SparkSession, source: str | DataFrame, work:
     trades = _feed_trades(None)
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return trades(batch, batch_id).join(config, "symbol")
+        # Dealt out once typed, so a message is not parsed again for each of its strategies.
+        return per_strategy(trades(batch, batch_id).repartition("msg_id"), config)
 
     job = WindowedStream(
         Windowing(None, None, None, partition=(("strategy_id", "bigint"),)),

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from pairtrend import jobs
+from pairtrend.plans import strategies
 from pairtrend.plans.review import signal_revisions
 from pairtrend.plans.selection import peer_correlations, strategy_backtest, strategy_overlaps
 from pairtrend.plans.signals import trade_signals
@@ -147,3 +148,11 @@ def test_a_stream_of_csv_trades_fails_on_a_malformed_line(spark, scratch_dir):
     land_text(scratch_dir + "/csv", "b.csv", ["AAPL,1"])
     with pytest.raises(Exception, match=r"b\.csv.*too_few_fields.*AAPL,1"):
         run()
+
+
+def test_the_strategies_are_broadcast_and_not_the_trades(spark):
+    trades = spark.createDataFrame([("AAPL", 1.5)], "symbol string, price double")
+    subscriptions = spark.range(3).selectExpr("id AS strategy_id", "'AAPL' AS symbol")
+    joined = strategies.per_strategy(trades, subscriptions)
+    assert joined.count() == 3
+    assert "rightHint=(strategy=broadcast)" in joined._jdf.queryExecution().optimizedPlan().toString()
