@@ -27,11 +27,13 @@ def components(links: DataFrame) -> DataFrame:
                 current.select("low", "low").distinct())
         before = state
         both = current.union(current.select("low", "high"))
+        # Links compress well, so Spark would take many for few and broadcast them.
+        join = "merge" if state[0] > 500_000 else "broadcast"
         least = both.groupBy("high").agg(F.min("low").alias("least"))
-        least = least.select("high", F.least("high", "least").alias("least"))
+        least = least.select("high", F.least("high", "least").alias("least")).hint(join)
         larger = (both.join(least, "high").where("low > high")
                   .select(F.col("low").alias("high"), F.col("least").alias("low")))
         least = larger.groupBy("high").agg(F.min("low").alias("least"))
-        smaller = larger.join(least, "high")
+        smaller = larger.join(least.hint(join), "high")
         current = stored(smaller.select(F.col("low").alias("high"), F.col("least").alias("low"))
                          .where("high > low").union(least).distinct(), "links")

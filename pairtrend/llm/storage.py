@@ -47,6 +47,16 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def sized(table: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A stored ``table`` of short rows, marked for the kind of join that its row count asks for.
+
+    Spark judges tables by their compressed files.  Those of repeated numbers are
+    so small that it would broadcast many millions of rows, this table's or the
+    other one's.  Up to ``rows`` rows this table is broadcast, else both are shuffled.
+    """
+    return table.hint("broadcast" if table.count() <= rows else "merge")
+
+
 def broadcast_up_to(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """``table`` marked for broadcast if it holds at most ``rows`` short rows.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairtrend.llm.components import components
-from pairtrend.llm.storage import stored
+from pairtrend.llm.storage import sized, stored
 
 _TASK_VECTORS = 4096
 
@@ -188,7 +188,7 @@ def near_copies(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     whole = (classes.groupBy("label").agg(blocks).select("label", tasks.alias("once"))
              .join(cells.groupBy("label", "round", "cell").agg(blocks).groupBy("label").agg(F.sum(tasks).alias("often")), "label")
              .select("label", (F.col("once") <= F.col("often")).alias("whole")))
-    cells = (cells.join(whole, "label").where("round = 0 OR NOT whole")
+    cells = (cells.join(sized(stored(whole, "vector-labels")), "label").where("round = 0 OR NOT whole")
              .withColumn("cell", F.when(F.col("whole"), 0).otherwise(F.col("cell"))))
     block = F.pmod(F.xxhash64("item", "round"), F.col("blocks")).cast("int")
     parts = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("a"), F.lit(0).alias("b")))).otherwise(
@@ -202,11 +202,12 @@ def near_copies(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         return pa.table({"a": pa.array(items[found[:, 0]]), "b": pa.array(items[found[:, 1]])})
 
     keys = ["label", "round", "cell", "part"]
-    links = (cells.join(cells.groupBy("label", "round", "cell").agg(blocks), ["label", "round", "cell"])
+    sizes = sized(stored(cells.groupBy("label", "round", "cell").agg(blocks), "vector-cell-sizes"))
+    links = (cells.join(sizes, ["label", "round", "cell"])
              .withColumn("part", F.explode(parts))
              .join(classes.select("item", "embedding"), "item").select(*keys, "item", "embedding")
              .repartition(*keys).groupBy(*keys).applyInArrow(search, "a long, b long"))
-    groups = stored(components(links), "vector-groups")
+    groups = sized(stored(components(links), "vector-groups"))
 
     members = groups.join(classes, "item")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / _TASK_VECTORS).cast("int").alias("blocks"))

@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairtrend.llm import components, repeated_passages, shingle_join
+from pairtrend.llm import components, repeated_passages, shingle_join, storage
 from tests.llm.samples import WORD, frame, rows
 
 
@@ -94,3 +94,10 @@ def test_repeated_passages_agree_with_listing_all_windows(spark):
     assert sum(map(len, gone.values())) > 1000
     assert set(map(tuple, repeated_passages.without_repeated_passages(frame(spark, data)).collect())) == want
     assert repeated_passages.without_repeated_passages(frame(spark, [])).count() == 0
+
+
+def test_many_rows_in_small_files_are_joined_by_a_shuffle(spark):
+    small, large = spark.range(1000), storage.stored(spark.range(1000).selectExpr("id % 2 AS id"), "repeated")
+    for rows, kind in ((1000, "BroadcastHashJoin"), (999, "SortMergeJoin")):
+        plan = small.join(storage.sized(large, rows), "id")._jdf.queryExecution().sparkPlan().toString()
+        assert kind in plan
