@@ -66,19 +66,27 @@ def suspect_trades(trades: DataFrame, reach: int = 25, least: int = 10, spreads:
     block = lambda place: floor_div(place, _BLOCK_TRADES)
     place = F.col("place")
     series = series.withColumns({
-        "own": block(place), "exact": F.least(F.greatest("price", F.lit(-9e17)), F.lit(9e17)).cast(PRICE_DECIMAL),
+        "own": block(place), "near_to": F.least(F.greatest("price", F.lit(-9e17)), F.lit(9e17)),
         "block": F.explode(F.array_distinct(F.array(block(place - reach), block(place), block(place + reach))))})
     order = Window.partitionBy("symbol", "block").orderBy("place")
-    near = F.sort_array(F.concat(F.collect_list("exact").over(order.rowsBetween(-reach, -1)),
-                                 F.collect_list("exact").over(order.rowsBetween(1, reach))))
+    near = F.sort_array(F.concat(F.collect_list("near_to").over(order.rowsBetween(-reach, -1)),
+                                 F.collect_list("near_to").over(order.rowsBetween(1, reach))))
 
-    def judged(near: Column) -> Column:
-        n = F.size(near)
+    def twice_median(near: Column) -> Column:
         # Twice the median, so that all comparisons stay exact.
-        twice = F.get(near, ((n - 1) / 2).cast("int")) + F.get(near, (n / 2).cast("int"))
-        return _let(twice, lambda twice: _usual_if_far(F.col("exact"), near, twice, spreads, share))
+        return F.get(near, ((F.size(near) - 1) / 2).cast("int")) + F.get(near, (F.size(near) / 2).cast("int"))
+
+    def exactly(near: Column) -> Column:
+        return _let(F.transform(near, lambda one: one.cast(PRICE_DECIMAL)), lambda near: _let(
+            twice_median(near), lambda twice: _usual_if_far(F.col("near_to").cast(PRICE_DECIMAL), near, twice, spreads, share)))
+
+    def judged(near: Column) -> Column:
+        # Doubles rule out nearly all trades; the margin is far above their rounding.
+        largest = F.greatest(F.abs(F.get(near, F.lit(0))), F.abs(F.get(near, F.size(near) - 1)), F.abs("near_to"))
+        maybe = lambda twice: F.abs(2 * F.col("near_to") - twice) + 1e-8 + largest * 1e-13 > twice * share
+        return F.when(F.size(near) >= least, F.when(_let(twice_median(near), maybe), exactly(near)))
 
-    found = series.withColumn("near", near).where((F.col("own") == F.col("block")) & (F.size("near") >= least))
+    found = series.withColumn("near", near).where(F.col("own") == F.col("block"))
     return found.select("symbol", "ts", "trade_id", "price", F.explode(F.array_compact(F.array(
         _let(F.col("near"), judged)))).alias("usual_price"))
 
