@@ -67,3 +67,11 @@ def test_signal_sink_writes_each_line_once(spark, data_dir, scratch_dir):
     assert len(lines) == signals.count()
     assert sorted(r.value for r in spark.read.text(folder).collect()) == sorted(r.value for r in lines)
     assert all(r.value.split()[0] in ("BUY", "SELL") for r in lines)
+
+
+def test_trades_of_a_day_are_written_together(spark, scratch_dir):
+    trades = spark.range(4000).repartition(8).selectExpr(
+        "'AAPL' AS symbol", "id AS trade_id", "1.5D AS price", "1 AS size", "'X' AS exchange",
+        "timestamp_seconds(1700000000 + (id % 2) * 86400) AS ts")
+    lines = ingest.write_trade_csv(trades, f"{scratch_dir}/out")
+    assert lines.count() == 4000 and len(lines.inputFiles()) == 2
