Feed gaps: parse each message once

Symptom: feed_symbol_gaps spent most of its time parsing JSON.
Evidence: Symbols, trading days and gaps each read and parsed the whole feed again; over 115,000 messages it read 345,000 rows.
Fix: One pass finds the gaps of each symbol and day. That small result is stored below the checkpoint folder, and the lists of symbols and days come from it.
Effect: at 1 GB of input CPU 1914 -> 596 s, shuffle 0.27 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.23 GB, longest task 81 -> 42 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10966 -> 2693 s, shuffle 1.62 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 1.35 GB, longest task 184 -> 88 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1971 -> 621 s, shuffle 0.27 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.23 GB, longest task 75 -> 42 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -140,25 +140,30 @@ def feed_symbol_gaps(messages: DataFrame, opens: str = "14:30", closes: str = "2
     earliest counts.
     """
     start, end = ((int(t[:2]) * 60 + int(t[3:])) * 60_000_000 for t in (opens, closes))
-    trades = feed.feed_trades(messages).select("symbol", "ts")
-    midnight = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(86_400_000_000))
-    inside = F.unix_micros("ts") - midnight
+    spark, path = messages.sparkSession, job_folder(messages.sparkSession, "symbol_gaps")
+    inside = F.pmod(F.unix_micros("ts"), F.lit(MICROS_PER_DAY))
+    # Trades out of session have no time here: they only show that the symbol exists.
     # Equal times say nothing new, so a busy symbol shrinks before it is ordered.
-    session = (trades.where((inside >= start) & (inside < end))
-               .groupBy("symbol", utc_day(F.col("ts")).alias("day"), F.unix_micros("ts").alias("at"))
-               .agg(F.count("*").alias("n")))
-    day_start = F.unix_date("day").cast("long") * 86_400_000_000
+    times = (feed.feed_trades(messages)
+             .groupBy("symbol", F.when((inside >= start) & (inside < end), F.unix_micros("ts")).alias("at"))
+             .agg(F.count("*").alias("n"))
+             .withColumn("day", utc_day(F.timestamp_micros("at"))))
+    day_start = F.unix_date("day").cast("long") * MICROS_PER_DAY
     in_order = Window.partitionBy("symbol", "day").orderBy("at")
-    gaps = session.withColumns({
+    gaps = times.withColumns({
         "before": F.coalesce(F.lag("at").over(in_order), day_start + start),
         "after": F.when(F.lead("at").over(in_order).isNull(), day_start + end)})
-    longest = gaps.groupBy("symbol", "day").agg(
+    # Kept, as symbols, days and gaps all come from it: messages are parsed only once.
+    gaps.groupBy("symbol", "day").agg(
         F.sum("n").alias("trade_count"),
         F.greatest(F.max(_gap(F.col("before"), F.col("at"))),
-                   F.max(F.when(F.col("after").isNotNull(), _gap(F.col("at"), F.col("after"))))).alias("gap"))
+                   F.max(F.when(F.col("after").isNotNull(), _gap(F.col("at"), F.col("after"))))).alias("gap")
+    ).write.parquet(path)
+    longest = spark.read.schema(
+        "symbol string, day date, trade_count long, gap struct<length: long, from: long>").parquet(path)
     # Each symbol has a row for every trading day, of which there are few.
-    every = trades.select("symbol").distinct().crossJoin(
-        session.select("day").distinct())
+    every = longest.select("symbol").distinct().crossJoin(
+        longest.where("day IS NOT NULL").select("day").distinct())
     whole = _gap(day_start + start, day_start + end)
     found = every.join(longest, ["symbol", "day"], "left").withColumn("gap", F.coalesce("gap", whole))
     return found.select("day", "symbol", F.coalesce("trade_count", F.lit(0)).cast("long").alias("trade_count"),

@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pairtrend.plans import incremental, ingest, review, sinks, summaries
 from pairtrend.plans.signals import trade_signals
@@ -121,3 +122,21 @@ def test_gaps_cover_the_session_and_silent_symbols(spark):
     found = {row.symbol: row for row in review.feed_symbol_gaps(spark.createDataFrame(rows, MESSAGES)).collect()}
     assert {s: (r.trade_count, r.gap_start.strftime("%H:%M"), r.gap_end.strftime("%H:%M"), r.gap_seconds) for s, r in found.items()} == {
         "A": (3, "15:30", "20:00", 16200.0), "B": (0, "14:30", "21:00", 23400.0), "C": (2, "14:30", "17:45", 11700.0)}
+
+
+def test_gaps_parse_each_message_once(spark):
+    # Made-up messages: a null text, a broken one, a repeated trade and trades out of session only.
+    texts = [None, "{", message(symbol="A", ts="2024-03-04T15:00:00Z"), message(symbol="A", ts="2024-03-04T15:00:00Z"),
+             message(symbol="A", ts="2024-03-05T21:00:00Z"), message(symbol="B", ts="2024-03-06T14:29:59.999999Z")]
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        parsed.add(1)
+        return text
+
+    rows = spark.createDataFrame([(i, NOON, text) for i, text in enumerate(texts)], MESSAGES)
+    found = review.feed_symbol_gaps(rows.withColumn("value", F.udf(counted)("value"))).collect()
+    assert sorted((str(r.day), r.symbol, r.trade_count, r.gap_seconds) for r in found) == [
+        ("2024-03-04", "A", 2, 21600.0), ("2024-03-04", "B", 0, 23400.0)]
+    assert parsed.value == len(texts)
+    assert review.feed_symbol_gaps(rows.limit(2)).count() == 0
