Streams: keep cached rows when state is written

Symptom: stream_strategy_signals worked out each micro-batch after the first twice.
Evidence: Spark drops cached rows that were read below a path it writes to. State went to the folder that also holds the state of the batch before, so trades and open windows were dropped and computed again.
Fix: A batch's state is written straight to its own folder. Folder names stay the same, so running streams can go on.
Effect: at 1 GB of input CPU 2387 -> 1901 s, shuffle 8.52 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 9.10 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 13745 -> 9600 s, shuffle 51.34 -> 35.80 GB, spill 0.00 -> 0.00 GB, read 68.16 -> 55.28 GB, longest task 123 -> 116 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 2919 -> 2290 s, shuffle 8.52 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 9.11 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -48,7 +48,9 @@ class Snapshots:
         return read_batch(spark, f"{self.folder}/{kind}", batch, ddl)
 
     def write(self, df: DataFrame, kind: str, batch: str) -> DataFrame:
-        write_batch(df, f"{self.folder}/{kind}", batch)
+        # Spark drops cached rows that were read below a path it writes to, so only
+        # the batch's own folder is named, not the one that also holds its predecessor.
+        df.write.mode("overwrite").parquet(f"{self.folder}/{kind}/batch={batch}")
         self._written.append((kind, batch))
         return read_batch(df.sparkSession, f"{self.folder}/{kind}", batch, df.schema)
 

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from pairtrend.streaming import jobs as streams
+from pairtrend.streaming.snapshots import Snapshots
 from pairtrend.streaming.windowed import Windowing, WindowedStream
 
 T0 = dt.datetime(2024, 1, 1)
@@ -142,3 +143,16 @@ def test_finished_streams_and_lost_state_are_refused(spark, scratch_dir):
     job = WindowedStream(Windowing(), None, os.path.join(scratch_dir, "lost"), os.path.join(scratch_dir, "out"))
     with pytest.raises(RuntimeError, match="missing"):
         job.process(spark.createDataFrame([], "msg_id long, symbol string, price double, ts timestamp"), 3)
+
+
+def test_writing_state_keeps_rows_cached_from_the_batch_before(spark, scratch_dir):
+    state = Snapshots(scratch_dir)
+    before = state.write(spark.range(3), "clock", "0").persist()
+    assert before.count() == 3
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert state.write(spark.range(2), "clock", "1").count() == 2
+    assert cached and cached <= set(spark.sparkContext._jsc.getPersistentRDDs())
+    before.unpersist()
+    # A batch that runs again replaces what it left, also by nothing.
+    assert state.write(spark.range(0), "clock", "1").count() == 0
+    assert state.read(spark, "clock", "0", "id bigint").count() == 3
